@@ -44,6 +44,9 @@ def reference_sql(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_strip(_body(n))}\n)" for n in order[:-1]]
     main = _strip(_body(name))
+    if main[:5].upper() == "WITH ":
+        # the statement has common table expressions of its own: merge them
+        return "WITH " + ",\n".join([*ctes, main[5:]]) if ctes else main
     return ("WITH " + ",\n".join(ctes) + "\n" + main) if ctes else main
 
 
