@@ -101,6 +101,14 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def memo(self, key: str, build):
+        """A derived result built once per catalogue (for example a written
+        feature table shared by several models)."""
+        cache = self.__dict__.setdefault("_memo", {})
+        if key not in cache:
+            cache[key] = build()
+        return cache[key]
+
     @cached_property
     def team_names(self) -> DataFrame:
         return self.read("team_names")
