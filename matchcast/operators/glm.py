@@ -115,7 +115,7 @@ def fit_least_squares(data: DataFrame, p: int, membership: Column) -> dict[int,
         cxx = sxx - n * np.outer(xbar, xbar)
         cxy = sxy - n * xbar * ybar
         beta = _min_norm_solve(cxx, cxy)
-        fits[m] = Fit(beta, float(ybar - (xbar + shift) @ beta), int(n))
+        fits[m] = Fit(beta, float(ybar - (xbar + shift) @ beta), int(round(n)))
     return fits
 
 
@@ -195,7 +195,7 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
         for m, st in state.items():
             w = st["w"] if st["acc"] is None else st["acc"]["w"]
             coef = w[:p]
-            fits[m] = Fit(coef, float(w[p] - shift @ coef), int(st["n"]), st["iters"])
+            fits[m] = Fit(coef, float(w[p] - shift @ coef), int(round(st["n"])), st["iters"])
         return fits
     finally:
         data.unpersist()

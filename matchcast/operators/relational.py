@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 def drop_copies(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Keep one row of each group of exact copies.
 
-    When the table promises that rows equal on `key` are copies, only the key
-    is hashed and shuffled; otherwise every column is compared.
+    `key` names the columns on which equal rows are promised to be exact
+    copies (documentation of the input contract). The rows are made
+    distinct over the columns already selected: with every column a grouping
+    key, Spark uses hash aggregation with a map-side combine, where keeping
+    the first of each key would fall back to a sort-based aggregate for
+    string columns. Callers select only the columns they need first, so the
+    shuffle carries the pruned rows.
     """
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+    return df.distinct()
 
 
 def resolve_ids(df: DataFrame, names: DataFrame, pairs: Iterable[tuple[str, str]],

@@ -102,6 +102,11 @@ def dynamic_span_mean(df: DataFrame, entity: Sequence[str], order: Sequence[str]
     return df.withColumn(out, checked.cast("double")).drop("_pos", "_span")
 
 
+def period_code(season: str, week: str) -> Column:
+    """(season, week) as one orderable integer: season * 1000 + week."""
+    return F.col(season).cast("long") * 1000 + F.col(week)
+
+
 def forecast_horizon(series: DataFrame, group: Sequence[str], entity: str,
                      season: str = "season", week: str = "week") -> DataFrame:
     """The shared next period of each series group, and each entity's last
@@ -111,10 +116,11 @@ def forecast_horizon(series: DataFrame, group: Sequence[str], entity: str,
     current_season, last_week and forecast_week. The group-level table has one
     row per group, so joining it back is cheap at any scale.
     """
+    # the latest (season, week) as one integer keeps this a hash aggregate
     latest = (series.groupBy(*group)
-              .agg(F.max(F.struct(F.col(season).alias("s"), F.col(week).alias("w"))).alias("_m"))
-              .select(*group, F.col("_m.s").alias("current_season"),
-                      (F.col("_m.w") + 1).alias("forecast_week")))
+              .agg(F.max(period_code(season, week)).alias("_m"))
+              .select(*group, (F.col("_m") / 1000).cast("int").alias("current_season"),
+                      (F.col("_m") % 1000 + 1).cast("int").alias("forecast_week")))
     return (series.join(latest, list(group))
             .filter(F.col(season) == F.col("current_season"))
             .groupBy(*group, entity)

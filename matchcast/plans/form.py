@@ -10,13 +10,14 @@ bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast import presets
 from matchcast.functions.columns import nan_to_null
 from matchcast.operators.relational import attach_sides, drop_copies, pair_deltas
-from matchcast.operators.series import dynamic_span_mean, forecast_horizon as _horizon, lag_value
+from matchcast.operators.series import (dynamic_span_mean, forecast_horizon as _horizon, lag_value,
+                                        period_code)
 from matchcast.plans.base import plan
 from matchcast.plans.games import GAME_KEY, game_feature_table
 from matchcast.sources.sinks import replace_table
@@ -65,8 +66,22 @@ def forecast_horizon(t: Tables) -> DataFrame:
     return h.select("series", "team", "current_season", "last_week", "forecast_week")
 
 
+def weekly_epa_table(t: Tables) -> DataFrame:
+    """team_week_epa checkpointed once per catalogue.
+
+    The horizon rows and the series themselves both derive from it; without
+    the checkpoint each branch would rescan and re-aggregate the plays. The
+    table is small next to the plays (one row per series, team and week).
+    """
+    def build():
+        from matchcast.workspace import checkpoint_root
+        checkpoint_root(t.spark)
+        return team_week_epa(t).checkpoint(eager=True)
+    return t.memo("team_week_epa", build)
+
+
 def _with_horizon_rows(t: Tables) -> DataFrame:
-    twe = team_week_epa(t).select("series", "team", "season", "week", "epa")
+    twe = weekly_epa_table(t).select("series", "team", "season", "week", "epa")
     h = _horizon(twe, ["series"], "team")
     extra = h.select("series", "team", F.col("current_season").alias("season"),
                      F.col("forecast_week").alias("week"), F.lit(None).cast("double").alias("epa"))
@@ -121,13 +136,11 @@ def top_form_teams_next_week(t: Tables, k: int = 5) -> DataFrame:
     """For the coming week, the k teams with the highest smoothed form in
     each series (ties by team code)."""
     d = dynamic_span_epa(t)
-    latest = (d.groupBy("series").agg(F.max(F.struct("season", "week")).alias("_m"))
-              .select("series", F.col("_m.season").alias("_s"), F.col("_m.week").alias("_w")))
+    code = period_code("season", "week")
+    latest = d.groupBy("series").agg(F.max(code).alias("_m"))
     # the forecast row of every team sits at its series' latest (season, week)
     f = (d.join(latest, "series")
-         .filter((F.col("season") == F.col("_s")) & (F.col("week") == F.col("_w"))
-                 & F.col("ewma_dynamic_window").isNotNull()))
-    from pyspark.sql import Window
+         .filter((code == F.col("_m")) & F.col("ewma_dynamic_window").isNotNull()))
     w = Window.partitionBy("series").orderBy(F.col("ewma_dynamic_window").desc(), F.col("team").asc())
     r = f.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return r.select("series", F.col("rank").cast("int"), "team",

@@ -17,12 +17,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Raises if the session names none; deployments set `spark.checkpoint.dir`.
+    Taken from the session setting `spark.checkpoint.dir`, else from the
+    context's checkpoint folder; raises if neither is set.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs that write")
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
