@@ -21,7 +21,8 @@ def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] | None = None
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
-    return spark.read.parquet(path)
+    # the declared schema also reads an empty result back
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
