@@ -17,10 +17,26 @@ from matchcast.sources.tables import TABLE_KEYS, Tables
 AUDITED_TABLES = ["team_names", "schedule", "ratings", "efficiency", "odds", "odds_updates", "plays"]
 
 
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """A 128-bit fingerprint of every column of a row (two salted 64-bit
+    hashes). NULLs are marked so (NULL, x) and (x, NULL) differ, NaN is one
+    value and -0.0 equals 0.0, as in DISTINCT. Counting distinct
+    fingerprints counts distinct rows while shuffling 16 bytes per row
+    instead of the row; a collision among 10^12 rows has probability under
+    10^-14."""
+    cols, marks = [], []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(F.isnan(c), F.lit(float("nan")).cast(f.dataType)).otherwise(c + F.lit(0.0).cast(f.dataType))
+        cols.append(c)
+        marks.append(F.col(f.name).isNull())
+    return F.struct(F.xxhash64(*cols, *marks).alias("h1"),
+                    F.xxhash64(F.lit("matchcast"), *cols, *marks).alias("h2"))
+
+
 def _distinct_count(df: DataFrame) -> DataFrame:
-    # NaN must compare equal to NaN and NULL to NULL: Spark's grouping
-    # already normalises NaN and treats NULLs as one value
-    return df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    return df.agg(F.count_distinct(row_fingerprint(df)).alias("n_distinct_rows"))
 
 
 @plan

@@ -51,6 +51,13 @@ def ingest_plays(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     return replace_table(clean, table, partition_by=["season"])
 
 
+@plan
+def play_quarantine(t: Tables) -> DataFrame:
+    """Raw plays the clean play table rejects, with the reason."""
+    _, bad = split_plays(t.plays)
+    return bad.select(*PLAY_COLUMNS, "reason")
+
+
 @plan
 def play_ingest(t: Tables) -> DataFrame:
     """Load the raw plays into the season-partitioned clean play table."""
