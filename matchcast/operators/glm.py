@@ -58,9 +58,25 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _feature_mean(data: DataFrame, p: int) -> np.ndarray:
-    row = data.select(Summarizer.mean(array_to_vector("features")).alias("m")).first()
-    return np.zeros(p) if row is None or row["m"] is None else row["m"].toArray()
+# Target bytes of feature values per task in a fitting pass.
+_BYTES_PER_TASK = 32 * 1024 * 1024
+
+
+def _feature_mean(data: DataFrame, p: int) -> tuple[np.ndarray, int]:
+    """Mean feature vector and row count (one pass)."""
+    s = Summarizer.metrics("mean", "count").summary(array_to_vector("features")).alias("s")
+    row = data.select(s).first()
+    if row is None or row["s"] is None or row["s"]["count"] == 0:
+        return np.zeros(p), 0
+    return row["s"]["mean"].toArray(), int(row["s"]["count"])
+
+
+def _sized(data: DataFrame, n: int, p: int, models: int = 1) -> DataFrame:
+    """Fewer, larger partitions when the rows are few: each pass starts one
+    Python task per partition, so tiny partitions cost more than they
+    compute. Only ever lowers the partition count (no shuffle)."""
+    want = max(1, -(-n * (p + 2) * 8 * models // _BYTES_PER_TASK))
+    return data.coalesce(want) if want < data.rdd.getNumPartitions() else data
 
 
 def _batches(it: Iterator[pd.DataFrame], p: int, shift: np.ndarray):
@@ -90,8 +106,8 @@ def fit_least_squares(data: DataFrame, p: int, membership: Column) -> dict[int,
     """Fit one least-squares model per id in `membership` (array<int>: the
     models a row trains). `data` carries `features` array<double> of length
     p and `label` double, neither NULL."""
-    shift = _feature_mean(data, p)
-    data = data.withColumn("membership", membership)
+    shift, n_rows = _feature_mean(data, p)
+    data = _sized(data.withColumn("membership", membership), n_rows, p)
 
     def stats(it):
         acc: dict[int, np.ndarray] = {}
@@ -152,9 +168,9 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
     squared norm of the coefficients; the intercept is not penalised.
     Labels are 0/1. All models advance together, one pass per Newton step.
     """
-    shift = _feature_mean(data, p)
+    shift, n_rows = _feature_mean(data, p)
     data = data.withColumn("membership", membership).select("features", "label", "membership")
-    data = data.persist()
+    data = _sized(data, n_rows, p).persist()
     try:
         state: dict[int, dict] = {}
         first = True

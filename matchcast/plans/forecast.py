@@ -37,7 +37,7 @@ def feature_table(t: Tables) -> DataFrame:
     """The matchup feature table, written once per catalogue and read back."""
     def build():
         path = work_path(t.spark, t.folder, "matchup_features")
-        return replace_table(matchup_form_features(t), path, GAME_KEY)
+        return replace_table(matchup_form_features(t), path)
     return t.memo("matchup_features", build)
 
 

@@ -360,3 +360,36 @@ def game_feature_table(t: Tables) -> DataFrame:
         "under_cover": fb.under_cover("total", "over_under_line"),
         "home_cover": fb.home_cover("home_team_spread", "score_home", "score_away")})
     return g.select(*GAME_TABLE_COLUMNS)
+
+
+def write_game_table(spark, folder: str, path: str | None = None) -> DataFrame:
+    """The game-table job: check the inputs, write the schedule rows whose
+    week label cannot be read to a quarantine table, and write the game
+    table sorted by date, home id and away id (a rerun replaces both)."""
+    from matchcast.sources.sinks import replace_table
+    from matchcast.workspace import work_path
+    t = Tables(spark, folder)
+    base = path or work_path(spark, folder, "game_table")
+    replace_table(schedule_quarantine(t), f"{base}/quarantine")
+    return replace_table(game_feature_table(t), f"{base}/games", GAME_KEY)
+
+
+def upsert_lines(spark, folder: str, path: str | None = None) -> DataFrame:
+    """Upsert the corrected lines into the stored lines table: games present
+    in the odds are replaced by their merged rows, other stored games stay.
+    Rerunning with the same odds and corrections changes nothing."""
+    from matchcast.sources.sinks import read_if_exists, replace_table
+    from matchcast.workspace import checkpoint_root, work_path
+    t = Tables(spark, folder)
+    path = path or work_path(spark, folder, "lines")
+    incoming = odds_update_merge(t)
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        merged = incoming
+    else:
+        key = ["schedule_date", "team_home", "team_away"]
+        merged = stored.select(*incoming.columns).join(incoming.select(*key), key, "left_anti") \
+                       .unionByName(incoming)
+    # the stored table is read by the merge itself: cut the lineage before replacing it
+    checkpoint_root(spark)
+    return replace_table(merged.checkpoint(eager=True), path)

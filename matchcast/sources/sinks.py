@@ -16,6 +16,11 @@ def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] | None = None
     The input must not be read from `path` itself; checkpoint it first.
     """
     spark = df.sparkSession
+    if sort_by:
+        # a sorted write samples its input before writing; checkpoint first so
+        # the sampling and the write read the materialised rows instead of
+        # running the whole plan twice
+        df = df.checkpoint(eager=True)
     out = df.orderBy(*sort_by) if sort_by else df
     w = out.write.mode("overwrite")
     if partition_by:

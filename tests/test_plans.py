@@ -90,3 +90,14 @@ def test_cv_metrics_are_means_of_fold_scores(spark):
     assert len(folds) == 10
     assert math.isclose(metrics[("spread", "mae")], sum(r.mae for r in folds) / 10, rel_tol=1e-12)
     assert 0.0 <= metrics[("win", "accuracy")] <= 1.0
+
+
+def test_lines_upsert_is_idempotent(spark):
+    import uuid
+    from matchcast.workspace import checkpoint_root
+    path = f"{checkpoint_root(spark)}/test-lines-{uuid.uuid4().hex[:8]}"
+    first = games.upsert_lines(spark, folder("odd"), path).collect()
+    second = games.upsert_lines(spark, folder("odd"), path).collect()
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
+    want = games.odds_update_merge(spark, folder("odd")).collect()
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, want), key=repr)
