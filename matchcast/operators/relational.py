@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -73,12 +73,12 @@ def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the greatest by `order` (descending Columns first).
+    """One row per key: the greatest by `order` (compared left to right,
+    NULL lowest).
 
-    Uses `max_by` over a struct so the choice is a partial (map-side)
-    aggregation rather than a sort of every group.
+    Written as row_number() = 1 over the key, which Spark plans with a
+    partial per-key limit before the shuffle, so a key with many rows is
+    reduced on the map side.
     """
-    cols = [c for c in df.columns if c not in key]
-    packed = F.struct(*[F.col(c) for c in cols])
-    ranked = df.groupBy(*key).agg(F.max_by(packed, F.struct(*order)).alias("_row"))
-    return ranked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    w = Window.partitionBy(*key).orderBy(*[c.desc_nulls_last() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
