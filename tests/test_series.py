@@ -45,13 +45,14 @@ def _brute(values, weeks, floor=10):
     return out
 
 
-def _dynamic(spark, rows):
+def _dynamic(spark, rows, max_rows=None):
     df = spark.createDataFrame(rows, "team string, season int, week int, epa double")
     from pyspark.sql import Window
     w = Window.partitionBy("team").orderBy("season", "week")
     df = df.withColumn("shifted", F.lag("epa").over(w))
     span = F.greatest(F.col("week"), F.lit(10))
-    return dynamic_span_mean(df, ["team"], ["season", "week"], "shifted", span, range(10, 24), "v")
+    return dynamic_span_mean(df, ["team"], ["season", "week"], "shifted", span, range(10, 24), "v",
+                             max_rows=max_rows)
 
 
 def test_dynamic_span_worked_example(spark):
@@ -63,7 +64,8 @@ def test_dynamic_span_worked_example(spark):
         assert (a is None and b is None) or abs(a - b) < 5e-7, (got, expected)
 
 
-def test_dynamic_span_matches_brute_force(spark):
+@pytest.mark.parametrize("max_rows", [None, 40])
+def test_dynamic_span_matches_brute_force(spark, max_rows):
     rng = random.Random(7)
     rows, expect = [], {}
     for team in ["A", "B", "C"]:
@@ -76,7 +78,8 @@ def test_dynamic_span_matches_brute_force(spark):
                 seq.append((season, week, v))
         rows += [(team, s, w, v) for s, w, v in seq]
         expect[team] = _brute([v for _, _, v in seq], [w for _, w, _ in seq])
-    out = _dynamic(spark, rows).orderBy("team", "season", "week").collect()
+    # with max_rows=40 every history takes the grouped path
+    out = _dynamic(spark, rows, max_rows).orderBy("team", "season", "week").collect()
     for team in expect:
         got = [r.v for r in out if r.team == team]
         for a, b in zip(got, expect[team]):
@@ -96,3 +99,12 @@ def test_horizon_edge_cases(spark):
     df = spark.createDataFrame(rows, "series string, team string, season int, week int")
     got = sorted(tuple(r) for r in forecast_horizon(df, ["series"], "team").collect())
     assert got == [("s", "A", 2022, 20, 21), ("s", "B", 2022, 18, 21)]
+
+
+def test_latest_by_breaks_ties_with_nulls_lowest(spark):
+    from matchcast.operators.relational import latest_by
+    rows = [("g", 2, 1.0, None), ("g", 2, None, 9.0), ("g", 1, 5.0, 5.0),
+            ("h", 3, -1.0, 40.0), ("h", 3, -1.0, None)]
+    df = spark.createDataFrame(rows, "k string, t int, s double, o double")
+    got = sorted(tuple(r) for r in latest_by(df, ["k"], [F.col("t"), F.col("s"), F.col("o")]).collect())
+    assert got == [("g", 2, 1.0, None), ("h", 3, -1.0, 40.0)]
