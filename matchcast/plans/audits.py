@@ -60,8 +60,8 @@ def unresolved_team_names(t: Tables) -> DataFrame:
     parts = []
     for source in ("schedule", "odds"):
         df = getattr(t, source).filter(F.col("schedule_season") >= presets.FIRST_SEASON).distinct()
-        df = df.withColumn("_row", F.monotonically_increasing_id())
-        used = df.select("_row", F.explode(F.array_distinct(F.array("team_home", "team_away")))
+        # one entry per row and name: a row naming the team on both sides counts once
+        used = df.select(F.explode(F.array_distinct(F.array("team_home", "team_away")))
                          .alias("team_name")).filter(F.col("team_name").isNotNull())
         unknown = used.join(names, "team_name", "left_anti")
         parts.append(unknown.groupBy("team_name").agg(F.count(F.lit(1)).alias("n_rows"))
