@@ -66,10 +66,14 @@ def pair_deltas(df: DataFrame, pairs: Iterable[tuple[str, str, str]]) -> DataFra
 
 
 def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep keys that carry exactly one distinct row; drop disagreeing keys."""
+    """Keep keys that carry exactly one distinct row; drop disagreeing keys.
+
+    A count over each key (a window over groups of a few rows) keeps this a
+    single pass over the input instead of a second branch that recounts it.
+    """
     d = df.distinct()
-    counts = d.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    return d.join(counts.filter("_n = 1").drop("_n"), list(key), "left_semi").select(*df.columns)
+    n = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    return d.withColumn("_n", n).filter(F.col("_n") == 1).drop("_n")
 
 
 def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:

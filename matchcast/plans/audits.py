@@ -59,7 +59,9 @@ def unresolved_team_names(t: Tables) -> DataFrame:
     names = t.team_names.select("team_name")
     parts = []
     for source in ("schedule", "odds"):
-        df = getattr(t, source).filter(F.col("schedule_season") >= presets.FIRST_SEASON).distinct()
+        # rows equal on (date, home, away) are copies, so the key picks out distinct rows
+        df = (getattr(t, source).filter(F.col("schedule_season") >= presets.FIRST_SEASON)
+              .select("schedule_date", "team_home", "team_away").distinct())
         # one entry per row and name: a row naming the team on both sides counts once
         used = df.select(F.explode(F.array_distinct(F.array("team_home", "team_away")))
                          .alias("team_name")).filter(F.col("team_name").isNotNull())

@@ -148,9 +148,14 @@ def odds_update_merge(t: Tables) -> DataFrame:
     return merge_corrections(base, _chosen_corrections(t))
 
 
+_ODDS_COLUMNS = ["schedule_date", "schedule_season", "schedule_week", "team_home", "team_away",
+                 "team_favorite_id", "spread_favorite", "over_under_line"]
+
+
 def _odds_with_ids(t: Tables) -> DataFrame:
-    o = drop_copies(t.odds.filter(F.col("schedule_season") >= presets.FIRST_SEASON),
-                    TABLE_KEYS["odds"])
+    # project before dropping copies: a DISTINCT over every column would read them all
+    o = drop_copies(t.odds.filter(F.col("schedule_season") >= presets.FIRST_SEASON)
+                    .select(*_ODDS_COLUMNS), TABLE_KEYS["odds"])
     o = resolve_ids(o, t.team_names, _IDS)
     return o.withColumn("base_home_spread",
                         fb.home_signed_spread("team_favorite_id", "team_home_id",
@@ -224,15 +229,17 @@ _MEASURES = [  # (output stem, value column, rank column)
 def team_records(t: Tables) -> DataFrame:
     """Each team-week's 'W-L[-T]' record text parsed into three integers;
     a missing or malformed part is NULL."""
-    e = drop_copies(t.efficiency, TABLE_KEYS["efficiency"])
+    e = drop_copies(t.efficiency.select("season", "week", "team", "w_l"), TABLE_KEYS["efficiency"])
     return e.select("season", "week", "team", "w_l",
                     fb.record_part("w_l", 1).alias("wins"),
                     fb.record_part("w_l", 2).alias("losses"),
                     fb.record_part("w_l", 3).alias("ties"))
 
 
-def _efficiency_rows(t: Tables) -> DataFrame:
-    e = drop_copies(t.efficiency, TABLE_KEYS["efficiency"])
+def _efficiency_rows(t: Tables, columns: list[str]) -> DataFrame:
+    """Efficiency rows (copies dropped) cut to `columns`, with the parsed record."""
+    keep = list(dict.fromkeys(["season", "week", "team", "w_l", *columns]))
+    e = drop_copies(t.efficiency.select(*keep), TABLE_KEYS["efficiency"])
     return e.withColumns({"wins": fb.record_part("w_l", 1),
                           "losses": fb.record_part("w_l", 2),
                           "ties": fb.record_part("w_l", 3)})
@@ -255,7 +262,9 @@ def game_efficiency_sides(t: Tables) -> DataFrame:
     for stem, value, rank in _MEASURES:
         cols[value] = "{side}_" + stem
         cols[rank] = "{side}_" + _rank_name(stem)
-    j = attach_sides(g, _efficiency_rows(t), {"schedule_season": "season", "schedule_week": "week"},
+    measures = [c for _, v, r in _MEASURES for c in (v, r)]
+    j = attach_sides(g, _efficiency_rows(t, measures),
+                     {"schedule_season": "season", "schedule_week": "week"},
                      "team", {"home": "team_home_id", "away": "team_away_id"}, cols)
     order = ["schedule_date", "team_home_id", "team_away_id"]
     for side in ("home", "away"):
@@ -347,7 +356,9 @@ def game_feature_table(t: Tables) -> DataFrame:
                 "off_weighted_dvoa": "{side}_off_wght_dvoa",
                 "def_weighted_dvoa": "{side}_def_wght_dvoa",
                 "st_weighted_dvoa": "{side}_st_wght_dvoa"}
-    g = attach_sides(g, _efficiency_rows(t), {"schedule_season": "season", "schedule_week": "week"},
+    measures = ["weighted_dvoa", "off_weighted_dvoa", "def_weighted_dvoa", "st_weighted_dvoa"]
+    g = attach_sides(g, _efficiency_rows(t, measures),
+                     {"schedule_season": "season", "schedule_week": "week"},
                      "team", {"home": "team_home_id", "away": "team_away_id"}, eff_cols)
     g = g.withColumnsRenamed({f"{s}_{m}_wght_dvoa": f"{s[0]}_{m}_wght_dvoa"
                               for s in ("home", "away") for m in ("tot", "off", "def", "st")})
