@@ -12,7 +12,7 @@ def drop_copies(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Keep one row of each group of exact copies.
 
     `key` names the columns on which equal rows are promised to be exact
-    copies (documentation of the input contract). The rows are made
+    copies (what the input promises). The rows are made
     distinct over the columns already selected: with every column a grouping
     key, Spark uses hash aggregation with a map-side combine, where keeping
     the first of each key would fall back to a sort-based aggregate for

@@ -81,3 +81,18 @@ def test_game_table_export_matches_game_table(spark):
     out = ingest.game_table_export(spark, folder("sf0.001"))
     g = games.game_feature_table(spark, folder("sf0.001")).select(*out.columns)
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, g.collect()), key=repr)
+
+
+def test_read_layouts_of_headed_csv_seasons(spark):
+    from pyspark.sql import types as T
+    root = _scratch(spark)
+    # made-up season files whose columns were reordered and extended over the years
+    with open(f"{root}/2000.csv", "w") as f:
+        f.write("play_id,epa,posteam\n1,0.5,AAA\n2,,BBB\n")
+    with open(f"{root}/2001.csv", "w") as f:
+        f.write("posteam,play_id,yards_gained,epa\nCCC,3,7,-1.25\n")
+    schema = T.StructType([T.StructField("play_id", T.LongType()), T.StructField("posteam", T.StringType()),
+                           T.StructField("epa", T.DoubleType()), T.StructField("yards_gained", T.IntegerType())])
+    df = read_layouts(spark, [f"{root}/2000.csv", f"{root}/2001.csv"], fmt="csv", schema=schema, header=True)
+    assert sorted(tuple(r) for r in df.collect()) == [(1, "AAA", 0.5, None), (2, "BBB", None, None),
+                                                      (3, "CCC", -1.25, 7)]
