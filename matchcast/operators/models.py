@@ -1,21 +1,17 @@
-"""Design matrices, model fitting and fold assignment on MLlib.
+"""Model design and fold assignment.
 
 Feature vectors are assembled with built-in expressions (no Python UDF):
-numeric columns plus one 0/1 indicator per kept category level. Fitting uses
-MLlib's distributed estimators; only coefficients and per-fold statistics
-reach the driver.
+numeric columns plus one 0/1 indicator per kept category level. Folds are
+plain column expressions, so fold membership travels with each row into the
+fitting passes (`matchcast.operators.glm`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,51 +54,6 @@ def with_design(df: DataFrame, spec: ModelSpec) -> DataFrame:
                            "label": F.col(spec.label).cast("double")})
 
 
-def fit(spec: ModelSpec, train: DataFrame, n_rows: int | None = None):
-    """Fit `spec` on rows carrying `features` and `label` (none NULL).
-
-    Logistic: summed log-loss plus half the squared norm of the coefficients
-    (intercept free, features unscaled): MLlib's mean loss with
-    regParam = 1 / n. Linear: ordinary least squares with intercept, solved
-    from the normal equations in one pass over the data.
-    """
-    data = train.select(array_to_vector("features").alias("vec"), "label")
-    if spec.kind == "logistic":
-        n = n_rows if n_rows is not None else data.count()
-        est = LogisticRegression(featuresCol="vec", labelCol="label", family="binomial",
-                                 regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                                 standardization=False, fitIntercept=True,
-                                 maxIter=1000, tol=1e-12)
-    else:
-        est = LinearRegression(featuresCol="vec", labelCol="label", regParam=0.0,
-                               elasticNetParam=0.0, solver="normal", fitIntercept=True,
-                               standardization=True, maxIter=1000, tol=1e-12)
-    return est.fit(data)
-
-
-def predict(spec: ModelSpec, model, rows: DataFrame, out: str) -> DataFrame:
-    """Score rows: the home-win probability for a logistic model, the fitted
-    value otherwise. Rows without features get NULL."""
-    scored = model.transform(rows.withColumn("vec", F.when(F.col("features").isNotNull(),
-                                                           array_to_vector("features"))))
-    value = (vector_to_array("probability")[1] if spec.kind == "logistic" else F.col("prediction"))
-    keep = [c for c in rows.columns]
-    return scored.select(*keep, value.alias(out))
-
-
-def predict_nullable(spec: ModelSpec, model, rows: DataFrame, out: str) -> DataFrame:
-    """Like `predict`, keeping rows whose features are NULL (with NULL out)."""
-    full = rows.filter(F.col("features").isNotNull())
-    part = rows.filter(F.col("features").isNull()).withColumn(out, F.lit(None).cast("double"))
-    return predict(spec, model, full, out).unionByName(part)
-
-
-def coefficients(spec: ModelSpec, model) -> list[tuple[str, float]]:
-    """(feature name, coefficient) pairs plus ('intercept', value)."""
-    coef = list(model.coefficients.toArray())
-    return list(zip(spec.feature_names, map(float, coef))) + [("intercept", float(model.intercept))]
-
-
 def hashed_fold(parts: Sequence[Column], seed: int, k: int) -> Column:
     """Fold from the MD5 of 'seed|part|part|...': the first 8 hex digits as
     an unsigned integer, modulo k. Depends only on the row's own key."""
@@ -142,22 +93,3 @@ def fold_from_position(label: Column, position0: Column, bounds: dict) -> Column
         cond = label == F.lit(c)
         expr = F.when(cond, f) if expr is None else expr.when(cond, f)
     return expr.cast("int")
-
-
-def fit_folds(spec: ModelSpec, rows: DataFrame, folds: Sequence[int], parallelism: int = 4):
-    """Fit one model per fold on the rows of every other fold (rows carry
-    `fold`, `features`, `label`) and return the out-of-fold predictions.
-
-    Folds are fitted concurrently from driver threads, as MLlib's own
-    cross-validation does; each fit is an ordinary distributed job.
-    """
-    counts = {r["fold"]: r["n"] for r in rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-
-    def one(f):
-        model = fit(spec, rows.filter(F.col("fold") != f), total - counts.get(f, 0))
-        return predict(spec, model, rows.filter(F.col("fold") == f), "prediction")
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = [p for p in pool.map(one, [f for f in folds if counts.get(f, 0) and total - counts[f]])]
-    return reduce(DataFrame.unionByName, parts)

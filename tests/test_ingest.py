@@ -4,11 +4,8 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
-import math
 import tempfile
 
-import pytest
-from pyspark.sql import functions as F
 
 from matchcast.plans import ingest
 from matchcast.sources.files import read_csv, read_layouts, write_csv
