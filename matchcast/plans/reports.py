@@ -196,3 +196,48 @@ def team_bye_weeks(t: Tables) -> DataFrame:
     weeks = span.select("team_id", "schedule_season",
                         F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("week"))
     return weeks.join(played, ["team_id", "schedule_season", "week"], "left_anti")
+
+
+@plan
+def team_rest_days(t: Tables) -> DataFrame:
+    """Days of rest before each game for both sides (days since the team's
+    previous game date, NULL for its first), and the home advantage in rest.
+
+    The window runs over each team's distinct game dates, one row per date,
+    so a team playing several games a week never makes a large window group;
+    the result is joined back to the games.
+    """
+    from pyspark.sql import Window
+    g = clean_schedule(t).filter(F.col("team_home_id").isNotNull() & F.col("team_away_id").isNotNull())
+    dates = _both_sides(g.select("schedule_date", "team_home_id", "team_away_id"),
+                        {"team_id": "team_home_id"}, {"team_id": "team_away_id"}).distinct()
+    w = Window.partitionBy("team_id").orderBy("schedule_date")
+    rest = dates.withColumn("rest_days", F.datediff("schedule_date", F.lag("schedule_date").over(w)))
+    h = rest.select(F.col("team_id").alias("team_home_id"), "schedule_date",
+                    F.col("rest_days").alias("home_rest_days"))
+    a = rest.select(F.col("team_id").alias("team_away_id"), "schedule_date",
+                    F.col("rest_days").alias("away_rest_days"))
+    games = g.select(*GAME_KEY).distinct()
+    out = games.join(h, ["team_home_id", "schedule_date"], "left").join(a, ["team_away_id", "schedule_date"], "left")
+    return out.select(*GAME_KEY, "home_rest_days", "away_rest_days",
+                      (F.col("home_rest_days") - F.col("away_rest_days")).alias("rest_advantage"))
+
+
+@plan
+def spread_error_by_team(t: Tables) -> DataFrame:
+    """Per team and season, how far the closing spread missed the actual
+    margin in the team's games (home or away), to spot mispriced teams.
+
+    For a game, the miss is score_home - score_away + home_team_spread (how
+    much the home side beat the line by); a team's signed miss is that value
+    from its own side."""
+    c = _covered_games(t).filter(F.col("home_team_spread").isNotNull() & F.col("score_home").isNotNull()
+                                 & F.col("score_away").isNotNull())
+    c = c.withColumn("miss", F.col("score_home") - F.col("score_away") + F.col("home_team_spread"))
+    s = _both_sides(c.select("schedule_season", "team_home_id", "team_away_id", "miss",
+                             (-F.col("miss")).alias("neg_miss")),
+                    {"team_id": "team_home_id", "signed_miss": "miss"},
+                    {"team_id": "team_away_id", "signed_miss": "neg_miss"})
+    return s.groupBy("team_id", "schedule_season").agg(
+        F.count(F.lit(1)).alias("n_games"), F.avg("signed_miss").alias("mean_cover_margin"),
+        F.avg(F.abs("signed_miss")).alias("mean_abs_miss"))

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from matchcast.plans import audits, form, games, reports
+from matchcast.plans import audits, form, games, ingest, reports
 from matchcast.plans.reference_sql import reference_sql
 from tests.conftest import folder, rows_equal
 
@@ -40,6 +40,12 @@ PLANS = {
     "team_epa_season_ranking": reports.team_epa_season_ranking,
     "late_play_audit": reports.late_play_audit,
     "team_bye_weeks": reports.team_bye_weeks,
+    "team_rest_days": reports.team_rest_days,
+    "spread_error_by_team": reports.spread_error_by_team,
+    "schedule_quarantine": games.schedule_quarantine,
+    "play_quarantine": ingest.play_quarantine,
+    "play_ingest": ingest.play_ingest,
+    "game_table_export": ingest.game_table_export,
     "input_quality_report": audits.input_quality_report,
     "unresolved_team_names": audits.unresolved_team_names,
     "play_game_reconciliation": audits.play_game_reconciliation,
