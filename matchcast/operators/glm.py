@@ -90,9 +90,18 @@ def _batches(it: Iterator[pd.DataFrame], p: int, shift: np.ndarray):
 
 
 def _model_masks(members, ids) -> dict[int, np.ndarray]:
+    """Row masks per model id from the rows' membership arrays (vectorised:
+    the arrays are flattened once and scattered per model)."""
+    n = len(members)
+    lens = np.fromiter((len(r) for r in members), np.int64, n)
+    flat = np.concatenate([np.asarray(r, dtype=np.int64) for r in members]) if lens.sum() else \
+        np.empty(0, np.int64)
+    rows = np.repeat(np.arange(n), lens)
     out = {}
     for m in ids:
-        out[m] = np.fromiter((m in set(row) for row in members), bool, len(members))
+        mask = np.zeros(n, bool)
+        mask[rows[flat == m]] = True
+        out[m] = mask
     return out
 
 
@@ -112,7 +121,7 @@ def fit_least_squares(data: DataFrame, p: int, membership: Column) -> dict[int,
     def stats(it):
         acc: dict[int, np.ndarray] = {}
         for x, y, members in _batches(it, p, shift):
-            ids = sorted({m for row in members for m in row})
+            ids = sorted(set(np.concatenate([np.asarray(r, dtype=np.int64) for r in members]).tolist()))
             for m, mask in _model_masks(members, ids).items():
                 xm, ym = x[mask], y[mask]
                 s = np.concatenate([xm.sum(0), [ym.sum()], (xm.T @ xm).ravel(), xm.T @ ym,
@@ -183,7 +192,8 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
                 acc: dict[int, np.ndarray] = {}
                 for x, y, members in _batches(it, p, shift):
                     xi = np.hstack([x, np.ones((len(x), 1))])
-                    ids = sorted({m for row in members for m in row})
+                    ids = sorted(set(np.concatenate([np.asarray(r, dtype=np.int64)
+                                                     for r in members]).tolist()))
                     for m, mask in _model_masks(members, ids).items():
                         if not first and m not in live:
                             continue

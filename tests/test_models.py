@@ -124,3 +124,38 @@ def test_positions_within_match_a_window(spark, fn):
     got = positions_within(df, ["g"], -F.col("v"), order, "pos", fn=f, buckets=5)
     want = df.withColumn("pos", f().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_indicators_are_zero_for_null_and_unseen_ids(spark):
+    from matchcast.operators.models import ModelSpec, feature_array
+    spec = ModelSpec("m", "y", ("x",), (("home", "home", ("B", "C")),))
+    df = spark.createDataFrame([(1.0, "A"), (2.0, "B"), (3.0, "C"), (4.0, None), (5.0, "Z"), (None, "B")],
+                               "x double, home string")
+    got = [r[0] for r in df.select(feature_array(spec)).collect()]
+    assert got == [[1.0, 0.0, 0.0], [2.0, 1.0, 0.0], [3.0, 0.0, 1.0], [4.0, 0.0, 0.0], [5.0, 0.0, 0.0], None]
+    assert spec.feature_names == ["x", "home_B", "home_C"]
+
+
+def test_winner_pick_at_and_around_one_half(spark):
+    from matchcast.plans.forecast import _win_outputs
+    df = spark.createDataFrame([("H", "A", 0.7), ("H", "A", 0.5), ("H", "A", 0.3), ("H", "A", None)],
+                               "team_home_id string, team_away_id string, home_team_win_probability double")
+    got = [(r.predicted_winner, r.win_probability) for r in _win_outputs(df).collect()]
+    assert got[0] == ("H", 0.7) and got[1] == ("A", 0.5) and got[2][0] == "A"
+    assert abs(got[2][1] - 0.7) < 1e-12 and got[3] == (None, None)
+
+
+def test_null_period_keys_train_and_holdout_scores(spark):
+    from matchcast.plans import forecast
+    from matchcast.sources.tables import Tables
+    from tests.conftest import folder
+    t = Tables(spark, folder("sf0.01"))
+    f = forecast.feature_table(t)
+    key = "2021_5"
+    rows = forecast.training_rows(t, "spread", key)
+    assert rows.filter(F.col("season_week") == key).count() == 0
+    nulls = f.filter(F.col("season_week").isNull() & F.col("home_team_spread").isNotNull()).count()
+    assert rows.filter(F.col("season_week").isNull()).count() <= nulls
+    split = {r.model: r for r in forecast.period_holdout_split(t, holdout=key).collect()}
+    assert split["spread"].n_train == rows.count()
+    assert split["spread"].n_score == f.filter(F.col("season_week") == key).count()
