@@ -189,7 +189,9 @@ def fitted_models(t: Tables, name: str, holdout: str | None) -> tuple[DataFrame,
     key = _holdout(t, holdout)
 
     def build():
-        rows = rows_with_folds(t, name, key).persist()
+        # fold membership is a pure function of each row (the stratified
+        # bounds are fixed when the plan is built), so the rows need no cache
+        rows = rows_with_folds(t, name, key)
         folds = F.array(*[F.lit(f) for f in range(presets.N_FOLDS)])
         membership = F.concat(F.filter(folds, lambda f: f != F.col("fold")), F.array(F.lit(FULL_MODEL)))
         return rows, _fit(model_spec(t, name), rows, membership)
@@ -200,7 +202,10 @@ def _holdout_scores(t: Tables, name: str, holdout: str | None, out: str) -> Data
     key = _holdout(t, holdout)
     spec = model_spec(t, name)
     _, fits = fitted_models(t, name, key)
-    return glm.score(scoring_rows(t, name, key), fits[FULL_MODEL], spec.kind == "logistic", out)
+    rows = scoring_rows(t, name, key)
+    if FULL_MODEL not in fits:  # no training rows: nothing can be predicted
+        return rows.withColumn(out, F.lit(None).cast("double"))
+    return glm.score(rows, fits[FULL_MODEL], spec.kind == "logistic", out)
 
 
 def _win_outputs(df: DataFrame) -> DataFrame:
@@ -234,7 +239,9 @@ def total_predictions(t: Tables, holdout: str | None = None) -> DataFrame:
 
 def _coefficient_rows(t: Tables, name: str, holdout: str | None) -> list[tuple[str, float]]:
     spec = model_spec(t, name)
-    fit = fitted_models(t, name, holdout)[1][FULL_MODEL]
+    fit = fitted_models(t, name, holdout)[1].get(FULL_MODEL)
+    if fit is None:
+        return []
     return list(zip(spec.feature_names, map(float, fit.coef))) + [("intercept", fit.intercept)]
 
 

@@ -1,5 +1,5 @@
 SELECT DISTINCT play_id, game_id, season, week, posteam, defteam, play_type, rush_attempt,
-  pass_attempt, epa, "desc", loaded_at,
+  pass_attempt, epa, "desc", timezone('UTC', loaded_at) AS loaded_at,
   CASE WHEN game_id IS NULL THEN 'missing game_id'
        WHEN season IS NULL THEN 'missing season'
        WHEN week IS NULL THEN 'missing week'
