@@ -24,7 +24,7 @@ from matchcast.plans.form import matchup_form_features
 from matchcast.plans.games import GAME_KEY
 from matchcast.sources.sinks import replace_table
 from matchcast.sources.tables import Tables
-from matchcast.workspace import work_path
+from matchcast.workspace import checkpoint_root, work_path
 
 MODEL_NAMES = list(presets.MODELS)
 SHARED_NUMERIC = [c for trio in presets.GAME_PAIRS + presets.FORM_PAIRS for c in trio] + \
@@ -33,10 +33,15 @@ FULL_MODEL = presets.N_FOLDS  # model id of the fit on all training rows
 
 
 def feature_table(t: Tables) -> DataFrame:
-    """The matchup feature table, written once per catalogue and read back."""
+    """The matchup feature table, materialised once per catalogue.
+
+    A reliable checkpoint (under the session's checkpoint folder) cuts the
+    lineage, so every fit and pass reads the stored rows, and concurrent
+    runs never share or overwrite each other's copy.
+    """
     def build():
-        path = work_path(t.spark, t.folder, "matchup_features")
-        return replace_table(matchup_form_features(t), path)
+        checkpoint_root(t.spark)
+        return matchup_form_features(t).checkpoint(eager=True)
     return t.memo("matchup_features", build)
 
 
