@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from matchcast.plans import audits, form, games, ingest, reports
+from matchcast.plans import audits, forecast, form, games, ingest, reports
 from matchcast.plans.reference_sql import reference_sql
 from tests.conftest import folder, rows_equal
 
@@ -49,6 +49,9 @@ PLANS = {
     "input_quality_report": audits.input_quality_report,
     "unresolved_team_names": audits.unresolved_team_names,
     "play_game_reconciliation": audits.play_game_reconciliation,
+    "open_periods": forecast.open_periods,
+    "team_indicator_levels": forecast.team_indicator_levels,
+    "target_summary": forecast.target_summary,
 }
 TABLES = ["team_names", "schedule", "ratings", "efficiency", "odds", "odds_updates", "plays"]
 
