@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchcast.sources.sinks import check_replaceable
+
 # Marker for NULL in exported CSV, distinct from an empty string ("").
 CSV_NULL = "\\N"
 
@@ -33,6 +35,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV files to a folder (replacing it). NULL is written as
     CSV_NULL so it stays distinct from an empty string; doubles are written
     in their shortest exact form and dates as yyyy-MM-dd."""
+    check_replaceable(df.sparkSession, path)
     (df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL)
        .option("emptyValue", '""').option("dateFormat", "yyyy-MM-dd").csv(path))
 

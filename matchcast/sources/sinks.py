@@ -18,6 +18,7 @@ def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] | None = None
     The input must not be read from `path` itself; checkpoint it first.
     """
     spark = df.sparkSession
+    check_replaceable(spark, path)
     if sort_by:
         # a sorted write samples its input before writing; checkpoint first so
         # the sampling and the write read the materialised rows instead of
@@ -29,15 +30,66 @@ def replace_table(df: DataFrame, path: str, sort_by: Sequence[str] | None = None
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
+    _mark_table(spark, path)
     # the declared schema also reads an empty result back
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None when nothing was written there."""
+# File left in every table folder these jobs write (readers skip "_" files).
+_MARKER = "_matchcast_table"
+
+
+class NotATableError(RuntimeError):
+    """A write would replace a folder that is not a table written before."""
+
+
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Replace only what a job wrote: the location must be absent, empty, or
+    a committed table (Spark's `_SUCCESS` marker), never another folder."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        if fs.exists(hpath):
+            raise NotATableError(f"{path} is a file, not a table folder")
+        return
+    if len(fs.listStatus(hpath)) == 0:
+        return
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(jpath(hpath, "_SUCCESS")) or fs.exists(jpath(hpath, _MARKER)):
+        return
+    # otherwise accept only a Parquet table layout: data files, partition
+    # folders and metadata files
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")) or (status.isDirectory() and "=" in name) \
+                or (not status.isDirectory() and name.endswith((".parquet", ".csv"))):
+            continue
+        raise NotATableError(f"refusing to replace {path}: {name} is not part of a written table")
+
+
+def _mark_table(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, _MARKER)
+    if not fs.exists(marker):
+        fs.create(marker, True).close()
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing was written there."""
+    fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
         return None
     return spark.read.parquet(path)
+
+
+def overwrite_parquet(df: DataFrame, path: str) -> None:
+    """Write `df` to `path` as Parquet, replacing only a table written there
+    before (see `check_replaceable`)."""
+    check_replaceable(df.sparkSession, path)
+    df.write.mode("overwrite").parquet(path)
+    _mark_table(df.sparkSession, path)

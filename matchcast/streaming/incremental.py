@@ -25,7 +25,7 @@ from matchcast import presets
 from matchcast.functions.columns import nan_to_null
 from matchcast.operators.series import dynamic_span_mean, forecast_horizon, lag_value
 from matchcast.plans.form import FORM_COLUMNS, SERIES, recode
-from matchcast.sources.sinks import read_if_exists
+from matchcast.sources.sinks import overwrite_parquet, read_if_exists
 
 MARK_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
                             T.StructField("high_mark", T.TimestampType())])
@@ -114,7 +114,7 @@ def refresh_form(spark: SparkSession, plays: DataFrame, root: str, until=None) -
                           .alias("sum_epa"),
                           (F.coalesce("n_epa", F.lit(0)) + F.coalesce("_e", F.lit(0))).alias("n_epa"),
                           (F.coalesce("n_plays", F.lit(0)) + F.coalesce("_p", F.lit(0))).alias("n_plays"))
-    weekly.write.mode("overwrite").parquet(f"{base}/weekly")
+    overwrite_parquet(weekly, f"{base}/weekly")
     weekly = spark.read.schema(WEEKLY_SCHEMA).parquet(f"{base}/weekly")
     horizon = forecast_horizon(weekly, ["series"], "team")
 
@@ -135,9 +135,9 @@ def refresh_form(spark: SparkSession, plays: DataFrame, root: str, until=None) -
                        horizon.join(touched, ["series", "team"], "left_semi"))
         keep = old_series.join(touched, ["series", "team"], "left_anti")
         series = keep.unionByName(redo.select(*keep.columns))
-    series.write.mode("overwrite").parquet(f"{base}/series")
+    overwrite_parquet(series, f"{base}/series")
     series = spark.read.parquet(f"{base}/series")
-    _pivot(series).write.mode("overwrite").parquet(f"{base}/form")
+    overwrite_parquet(_pivot(series), f"{base}/form")
     # commit: one appended row makes version nxt current
     spark.createDataFrame([(nxt, top)], MARK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/marks")
     return spark.read.parquet(f"{base}/form")

@@ -6,6 +6,8 @@ All rows here are made up for the tests.
 import datetime as dt
 import tempfile
 
+import pytest
+
 
 from matchcast.plans import ingest
 from matchcast.sources.files import read_csv, read_layouts, write_csv
@@ -93,3 +95,18 @@ def test_read_layouts_of_headed_csv_seasons(spark):
     df = read_layouts(spark, [f"{root}/2000.csv", f"{root}/2001.csv"], fmt="csv", schema=schema, header=True)
     assert sorted(tuple(r) for r in df.collect()) == [(1, "AAA", 0.5, None), (2, "BBB", None, None),
                                                       (3, "CCC", -1.25, 7)]
+
+
+def test_a_folder_that_is_not_a_table_is_never_replaced(spark):
+    import os
+    from matchcast.sources.sinks import NotATableError, replace_table
+    root = _scratch(spark)
+    with open(os.path.join(root, "notes.txt"), "w") as f:
+        f.write("kept")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(NotATableError):
+        replace_table(df, root)
+    assert open(os.path.join(root, "notes.txt")).read() == "kept"
+    table = os.path.join(root, "t")
+    replace_table(df, table)
+    assert replace_table(spark.createDataFrame([(2,)], "x int"), table).first().x == 2
