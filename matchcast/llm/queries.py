@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import bpe, packing, sharding, simhash
+from matchcast.llm import bpe, packing, passages, sharding, simhash
 
 SEQUENCE_IDS = 2048
 
@@ -51,3 +51,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents connected by SimHash fingerprints at most two bits apart."""
     linked = simhash.near_duplicates(read(spark, folder, "documents"), shingle=3, radius=2)
     return linked.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without its repeated runs of 35 words."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(documents, window=35, tidy=True).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
