@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import bpe, packing, passages, sharding, simhash
+from matchcast.llm import bpe, packing, passages, quality, sharding, simhash, toxicity
+from matchcast.llm.labelled import held_out
 
 SEQUENCE_IDS = 2048
+#: Scores from which on a document counts as toxic, and as good.
+TOXIC, GOOD = 0.5, 0.3
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -58,3 +61,19 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     return passages.remove_repeated_passages(documents, window=35, tidy=True).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def _scores(scored: DataFrame, least: float) -> DataFrame:
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; one in five is held out from the fit."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return _scores(toxicity.score_toxicity(documents, documents, read(spark, folder, "labels")), TOXIC)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good; one in five is held out from the fit."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return _scores(quality.score_quality(documents, documents, read(spark, folder, "labels")), GOOD)
