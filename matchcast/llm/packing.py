@@ -49,8 +49,8 @@ def cut_documents(df: DataFrame, vocabulary: str, capacity: int, end_id: int = 0
 
     def cut(texts: list) -> list[list]:
         rows = []
-        for packed in tokenizer.value.encode(texts):
-            packed += last
+        for value in texts:
+            packed = tokenizer.value.encode(value) + last
             pieces = [packed[i:i + 4 * capacity] for i in range(0, len(packed), 4 * capacity)]
             rows.append([{"piece": k, "start": k * capacity, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)}
                          for k, p in enumerate(pieces)])

@@ -1,27 +1,37 @@
-"""Token ids by any vocabulary whose words end at white space."""
+"""Token ids by vocabularies whose words end at white space."""
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-from matchcast.llm.bpe import MEMO, WORD
+from matchcast.llm.bpe import SPACE, WORD, byte_characters
+
+#: Words remembered before the memory starts anew, and of what length at most.
+MEMO, LONGEST = 1_000_000, 40
+#: Characters at which str.split() parts words though they are no white space.
+CONTROLS = re.compile("[\x1c-\x1f]")
 
 
 class WordTokenizer:
     """Tokenizes texts word by word and remembers the words it has seen.
 
-    Only for vocabularies that drop white space, where the ids of a text are
-    those of its words one after another. Workers get the file's text and load
-    it once.
+    For vocabularies that drop white space, where the ids of a text are those of
+    its words one after another. Workers get the file's text and load it once.
+    A new word mostly goes straight to the vocabulary's merges, after the
+    lower-casing and splitting that the file asks for; words with special
+    tokens and rare letter forms go through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
         self.tokenizer = None
-        self.known: dict[str, bytes] = {}
 
     def __getstate__(self):
         return self.definition
@@ -29,23 +39,47 @@ class WordTokenizer:
     def __setstate__(self, definition):
         self.__init__(definition)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed little-endian unsigned 32-bit ids of each text; none for null."""
-        if self.tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
-        if len(self.known) > MEMO:
+    def _load(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer = Tokenizer.from_str(self.definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {}
+        spec = json.loads(self.definition)
+        steps = [s["type"] for s in spec["normalizer"]["normalizers"]]
+        splits = [s["type"] for s in spec["pre_tokenizer"]["pretokenizers"]]
+        if steps != ["NFC", "Replace", "Lowercase"] or splits != ["Split", "ByteLevel"]:
+            raise ValueError("the vocabulary prepares its texts in another way")
+        self.special = re.compile("|".join([re.escape(t["content"]) for t in spec["added_tokens"]] + ["\u03a3"]))
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = regex.compile(pattern.replace(r"\s", SPACE)).findall
+        self.spelling = {b: c for c, b in byte_characters().items()}
+
+    def _encode_word(self, word: str) -> bytes:
+        if self.special.search(word) or not unicodedata.is_normalized("NFC", word):
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        else:
+            ids = []
+            for piece in self.split(word.lower()):
+                if not (piece.isascii() and piece.isprintable()):
+                    piece = piece.encode().decode("latin-1").translate(self.spelling)
+                ids += [t.id for t in self.model.tokenize(piece)]
+        packed = np.array(ids, "<u4").tobytes()
+        if len(self.known) >= MEMO:
             self.known.clear()
-        done = []
-        for text in texts:
-            words = WORD.findall(text or "")
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            done.append(b"".join([self.known[w] for w in words]))
-        return done
+        if len(word) <= LONGEST:
+            self.known[word] = packed
+        return packed
+
+    def encode(self, text: str | None) -> bytes:
+        """Little-endian unsigned 32-bit ids of a text; none for null."""
+        if self.tokenizer is None:
+            self._load()
+        text = text or ""
+        words = WORD.findall(text) if CONTROLS.search(text) else text.split()
+        known, new = self.known.get, self._encode_word
+        return b"".join([known(w) or new(w) for w in words])
 
 
 def load_tokenizer(spark, vocabulary: str):
