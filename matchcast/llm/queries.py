@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import bpe, packing, passages, quality, sharding, simhash, toxicity
+from matchcast.llm import bpe, forest, lattice, packing, passages, quality, sharding, simhash, toxicity
 from matchcast.llm.labelled import held_out
 
 SEQUENCE_IDS = 2048
@@ -77,3 +77,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is good; one in five is held out from the fit."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     return _scores(quality.score_quality(documents, documents, read(spark, folder, "labels")), GOOD)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings connected by a cosine of 0.95 or more."""
+    return lattice.near_duplicate_vectors(read(spark, folder, "embeddings"), least=0.95)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    return forest.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
