@@ -61,57 +61,59 @@ def cut_documents(df: DataFrame, vocabulary: str, capacity: int, end_id: int = 0
     return cut_up.select(*[c for c in cut_up.columns if c != cuts], F.inline(cuts))
 
 
-def best_fit(lengths: list[int], pieces: list[int], capacity: int, bins: list[list[int]]) -> list[list[int]]:
+#: A sequence in the making: the room left in it, and its pieces.
+Bin = tuple[int, list[int]]
+
+
+def best_fit(lengths: list[int], pieces: list[int], capacity: int, bins: list[Bin]) -> list[Bin]:
     """Put each piece, in the order given, where it leaves the least room.
 
     `bins` holds the packing so far and is extended.
     """
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set while a bin has room r
-    for k, members in enumerate(bins):
-        room = capacity - sum(lengths[i] for i in members)
+    for k, (room, _) in enumerate(bins):
         open_bins[room].append(k)
         rooms |= 1 << room
     for i in pieces:
-        fitting = rooms >> lengths[i]
+        length = lengths[i]
+        fitting = rooms >> length
         if fitting:
-            room = lengths[i] + (fitting & -fitting).bit_length() - 1
+            room = length + (fitting & -fitting).bit_length() - 1
             k = open_bins[room].pop()
             if not open_bins[room]:
                 rooms ^= 1 << room
-            bins[k].append(i)
+            room -= length
+            bins[k] = (room, [*bins[k][1], i])
         else:
-            room, k = capacity, len(bins)
-            bins.append([i])
-        room -= lengths[i]
+            room, k = capacity - length, len(bins)
+            bins.append((room, [i]))
         open_bins[room].append(k)
         rooms |= 1 << room
     return bins
 
 
-def fitness(lengths: list[int], bins: list[list[int]], capacity: int) -> tuple[int, float]:
+def fitness(bins: list[Bin], capacity: int) -> tuple[int, int]:
     """Fewer bins first, then fuller ones beside emptier ones."""
-    return -len(bins), sum((sum(lengths[i] for i in b) / capacity) ** 2 for b in bins)
+    return -len(bins), sum((capacity - room) ** 2 for room, _ in bins)
 
 
-def cross(lengths: list[int], giver: list[list[int]], taker: list[list[int]], capacity: int,
-          rng: random.Random) -> list[list[int]]:
+def cross(lengths: list[int], giver: list[Bin], taker: list[Bin], capacity: int, rng: random.Random) -> list[Bin]:
     """A packing with some of the giver's fullest bins and the rest of the taker's."""
-    full = [b for b in giver if capacity - sum(lengths[i] for i in b) <= rng.choice((0, 1, 4, 16))]
-    injected = [b for b in full if rng.random() < 0.7]
-    taken = {i for b in injected for i in b}
+    slack = rng.choice((0, 1, 4, 16))
+    injected = [b for b in giver if b[0] <= slack and rng.random() < 0.7]
+    taken = {i for _, members in injected for i in members}
     kept, displaced = [], []
-    for members in taker:
-        rest = [i for i in members if i not in taken]
-        if len(rest) == len(members) and rng.random() > 0.05:
-            kept.append(members[:])
+    for b in taker:
+        if taken.isdisjoint(b[1]) and rng.random() > 0.05:
+            kept.append(b)
         else:
-            displaced += rest
-    displaced.sort(key=lambda i: (-lengths[i], rng.random()))
-    return best_fit(lengths, displaced, capacity, [b[:] for b in injected] + kept)
+            displaced += [i for i in b[1] if i not in taken]
+    displaced.sort(key=lambda i: -lengths[i])
+    return best_fit(lengths, displaced, capacity, injected + kept)
 
 
-def evolve(lengths: list[int], capacity: int, elites: list[list[list[int]]], seed: int) -> list[list[int]]:
+def evolve(lengths: list[int], capacity: int, elites: list[list[Bin]], seed: int) -> list[Bin]:
     """The best packing found, starting from `elites` and random ones.
 
     Ends early at a packing that no other can beat.
@@ -120,18 +122,18 @@ def evolve(lengths: list[int], capacity: int, elites: list[list[list[int]]], see
     least = -(-sum(lengths) // capacity)
     everything = range(len(lengths))
     population = [*elites] or [best_fit(lengths, sorted(everything, key=lambda i: -lengths[i]), capacity, [])]
-    best = max(population, key=lambda b: fitness(lengths, b, capacity))
+    best = max(population, key=lambda b: fitness(b, capacity))
     if len(best) <= least:
         return best
     while len(population) < POPULATION:
         noisy = sorted(everything, key=lambda i: -lengths[i] * rng.uniform(0.8, 1.2))
         population.append(best_fit(lengths, noisy, capacity, []))
-    scored = [(fitness(lengths, b, capacity), b) for b in population]
+    scored = [(fitness(b, capacity), b) for b in population]
     for _ in range(GENERATIONS):
         for _ in range(POPULATION // 2):
             giver, taker = (max(rng.sample(scored, 2), key=lambda s: s[0])[1] for _ in range(2))
             child = cross(lengths, giver, taker, capacity, rng)
-            scored.append((fitness(lengths, child, capacity), child))
+            scored.append((fitness(child, capacity), child))
         scored = sorted(scored, key=lambda s: s[0], reverse=True)[:POPULATION]
         if -scored[0][0][0] <= least:
             break
@@ -187,9 +189,9 @@ def _evolver(capacity: int, seed: int):
                     bins: dict[int, list[int]] = {}
                     for i, k in enumerate(row["elites"][source]["bins"]):
                         bins.setdefault(k, []).append(i)
-                    elites.append(list(bins.values()))
+                    elites.append([(capacity - sum(lengths[i] for i in members), members) for members in bins.values()])
                 number, offset = [0] * len(lengths), [0] * len(lengths)
-                for k, members in enumerate(evolve(lengths, capacity, elites, row["block"] * 1000 + island * 10 + seed)):
+                for k, (_, members) in enumerate(evolve(lengths, capacity, elites, row["block"] * 1000 + island * 10 + seed)):
                     filled = 0
                     for i in members:
                         number[i], offset[i] = k, filled

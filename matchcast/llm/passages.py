@@ -183,20 +183,31 @@ def same_as_another(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return again, leader
 
 
-def covered(owners: np.ndarray, places: np.ndarray, window: int) -> dict[int, list[int]]:
-    """By owner: first word and end of each run covered by windows at these places, by turns."""
+def covered(owners: np.ndarray, places: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, first word and end of each run that windows at these places cover."""
     order = np.lexsort((places, owners))
     owners, places = owners[order], places[order]
-    new = np.flatnonzero((np.diff(owners) != 0) | (np.diff(places) > window)) + 1
-    spans: dict[int, list[int]] = {}
-    for a, b in zip([0, *new.tolist()], [*new.tolist(), len(places)]):
-        if b > a:
-            spans.setdefault(int(owners[a]), []).extend((int(places[a]), int(places[b - 1]) + window))
-    return spans
+    new = np.concatenate(([True], (np.diff(owners) != 0) | (np.diff(places) > window)))[:len(places)]
+    return owners[new], places[new], places[np.roll(new, -1)] + window
 
 
 #: Neighbouring windows of one document that share an anchor.
 RUN = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("text", "<i8"), ("place", "<i4"), ("windows", "<i4")])
+#: A run of words to take out of a document.
+SPAN = np.dtype([("doc", "<i8"), ("text", "<i8"), ("first", "<i4"), ("end", "<i4")])
+
+
+def spans_of(ids: np.ndarray, owners: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    spans = np.empty(len(owners), SPAN)
+    spans["doc"], spans["text"] = ids[owners].T
+    spans["first"], spans["end"] = firsts, ends
+    return spans
+
+
+def split_by(numbers: np.ndarray, groups: int, rows: np.ndarray) -> list[bytes]:
+    """The rows of each group, packed; `numbers` gives the group of each row, in order."""
+    cuts = np.searchsorted(numbers, np.arange(groups + 1))
+    return [rows[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
@@ -204,7 +215,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     `texts` has a number and a hash for each document, not null, and its text.
     `spans` holds the first word of a covered run and the word after its last,
-    by turns; a document may have several rows, whose runs may overlap.
+    by turns, in order. Documents without any are left out.
     """
     bits, words = sketch(texts, window)
     twice = texts.sparkSession.sparkContext.broadcast(bits)
@@ -228,50 +239,51 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                 found.append((np.full(len(at), k), at, runs[anchor[at]], whole[at]))
             owner, place, anchor, whole = map(np.concatenate, zip(*found))
             again, leader = same_as_another(whole, anchor)
-            known = covered(owner[again], place[again], window)
-            yield pa.RecordBatch.from_pydict({
-                "group": pa.array([k % groups for k in known], pa.int32()), "runs": pa.array([b""] * len(known), pa.binary()),
-                "hashes": pa.array([b""] * len(known), pa.binary()), "_id": pa.array([part[k][0] for k in known], pa.int64()),
-                "_hash": pa.array([part[k][1] for k in known], pa.int64()),
-                "spans": pa.array(list(known.values()), pa.list_(pa.int32()))})
+            ids = np.array([p[:2] for p in part], np.int64).reshape(-1, 2)
+            known = spans_of(ids, *covered(owner[again], place[again], window))
             # Other tasks need to hear of each window once only.
             owner, place, anchor, whole = (x[~again | leader] for x in (owner, place, anchor, whole))
-            group = anchor % np.uint64(groups)
+            group = (anchor % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             owner, place, anchor, whole, group = (x[order] for x in (owner, place, anchor, whole, group))
             first = np.flatnonzero(np.concatenate((
                 [True], (np.diff(owner) != 0) | (np.diff(place) != 1) | (anchor[1:] != anchor[:-1])))[:len(owner)])
             runs = np.empty(len(first), RUN)
-            ids = np.array([p[:2] for p in part], np.int64)
             runs["anchor"], runs["place"], runs["windows"] = anchor[first], place[first], np.diff(np.append(first, len(owner)))
             runs["doc"], runs["text"] = ids[owner[first]].T
-            numbers = np.arange(groups + 1)
-            cuts, run_cuts = np.searchsorted(group, numbers), np.searchsorted(group[first], numbers)
-            yield pa.RecordBatch.from_pydict({
-                "group": pa.array(numbers[:-1], pa.int32()),
-                "runs": pa.array([runs[a:b].tobytes() for a, b in zip(run_cuts, run_cuts[1:])], pa.binary()),
-                "hashes": pa.array([whole[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                "_id": pa.nulls(groups, pa.int64()), "_hash": pa.nulls(groups, pa.int64()),
-                "spans": pa.nulls(groups, pa.list_(pa.int32()))})
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(groups), pa.int32()), pa.array(split_by(group[first], groups, runs), pa.binary()),
+                pa.array(split_by(group, groups, whole), pa.binary()),
+                pa.array(split_by(np.arange(len(known)) * groups // max(1, len(known)), groups, known), pa.binary())],
+                names=["group", "runs", "hashes", "known"])
 
     def exact(table: pa.Table) -> pa.Table:
-        """Spans of windows that two tasks sent, and those known before."""
-        runs = np.frombuffer(b"".join(table["runs"].to_pylist()), RUN)
-        whole = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64)
+        """Spans of windows that two tasks sent, and those known before, by a hash of the text."""
+        runs, whole, known = (np.frombuffer(b"".join(table[name].to_pylist()), kind)
+                              for name, kind in (("runs", RUN), ("hashes", np.uint64), ("known", SPAN)))
         run = np.repeat(np.arange(len(runs)), runs["windows"])
         again, _ = same_as_another(whole, runs["anchor"][run])
-        first = np.cumsum(runs["windows"]) - runs["windows"]
         at, run = np.flatnonzero(again), run[again]
-        ids, owner = np.unique(runs[["doc", "text"]][run], return_inverse=True)
-        spans = covered(owner, runs["place"][run] + at - first[run], window)
-        found = pa.table({
-            "_id": pa.array([int(ids["doc"][k]) for k in spans], pa.int64()),
-            "_hash": pa.array([int(ids["text"][k]) for k in spans], pa.int64()),
-            "spans": pa.array(list(spans.values()), pa.list_(pa.int32()))})
-        return pa.concat_tables([found, table.select(["_id", "_hash", "spans"]).filter(table["_id"].is_valid())])
-
-    return (texts.mapInArrow(candidates, "group int, runs binary, hashes binary, _id bigint, _hash bigint, spans array<int>")
-            .groupBy("group").applyInArrow(exact, "_id bigint, _hash bigint, spans array<int>"))
+        place = runs["place"][run] + at - (np.cumsum(runs["windows"]) - runs["windows"])[run]
+        ids, owner = np.unique(np.stack((runs["doc"][run], runs["text"][run]), axis=1), axis=0, return_inverse=True)
+        spans = np.concatenate((known, spans_of(ids, *covered(owner.ravel(), place, window))))
+        to = spans["text"].astype(np.uint64) % np.uint64(groups)
+        order = np.argsort(to, kind="stable")
+        return pa.table({"group": pa.array(np.arange(groups), pa.int32()),
+                         "spans": pa.array(split_by(to[order].astype(np.int64), groups, spans[order]), pa.binary())})
+
+    def together(table: pa.Table) -> pa.Table:
+        """The spans of each document in one row."""
+        spans = np.sort(np.frombuffer(b"".join(table["spans"].to_pylist()), SPAN), order=["doc", "text", "first"])
+        new = np.flatnonzero(np.concatenate((
+            [True], (np.diff(spans["doc"]) != 0) | (np.diff(spans["text"]) != 0)))[:len(spans)])
+        turns = np.stack((spans["first"], spans["end"]), axis=1).ravel()
+        return pa.table({"_id": spans["doc"][new], "_hash": spans["text"][new], "spans": pa.ListArray.from_arrays(
+            pa.array(np.append(new, len(spans)) * 2, pa.int32()), pa.array(turns, pa.int32()))})
+
+    return (texts.mapInArrow(candidates, "group int, runs binary, hashes binary, known binary")
+            .groupBy("group").applyInArrow(exact, "group int, spans binary").where(F.length("spans") > 0)
+            .groupBy("group").applyInArrow(together, "_id bigint, _hash bigint, spans array<int>"))
 
 
 def remove_repeated_passages(df: DataFrame, window: int, doc_id: str = "doc_id", text: str = "text",
@@ -287,8 +299,7 @@ def remove_repeated_passages(df: DataFrame, window: int, doc_id: str = "doc_id",
     checkpoint_root(df.sparkSession)
     number, text_hash, spans = (free_name(df, n) for n in ("_id", "_hash", "spans"))
     marked = df.withColumns({number: F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)), text_hash: F.xxhash64(text)})
-    found = (repeated_spans(marked.select(number, text_hash, text), window)
-             .groupBy("_id", "_hash").agg(F.flatten(F.collect_list("spans")).alias("_spans")))
+    found = repeated_spans(marked.select(number, text_hash, text), window)
     both = marked.join(found.toDF(number, text_hash, spans), [number, text_hash], "left").drop(number, text_hash)
     pair = free_name(both, "pair")
 

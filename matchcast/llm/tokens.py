@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import unicodedata
+from struct import pack
+from unicodedata import is_normalized
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -16,7 +15,7 @@ from matchcast.llm.bpe import SPACE, WORD, byte_characters
 #: Words remembered before the memory starts anew, and of what length at most.
 MEMO, LONGEST = 1_000_000, 40
 #: Characters at which str.split() parts words though they are no white space.
-CONTROLS = re.compile("[\x1c-\x1f]")
+CONTROLS = "\x1c\x1d\x1e\x1f"
 
 
 class WordTokenizer:
@@ -51,13 +50,14 @@ class WordTokenizer:
         splits = [s["type"] for s in spec["pre_tokenizer"]["pretokenizers"]]
         if steps != ["NFC", "Replace", "Lowercase"] or splits != ["Split", "ByteLevel"]:
             raise ValueError("the vocabulary prepares its texts in another way")
-        self.special = re.compile("|".join([re.escape(t["content"]) for t in spec["added_tokens"]] + ["\u03a3"]))
+        self.special = [t["content"] for t in spec["added_tokens"]]
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(pattern.replace(r"\s", SPACE)).findall
         self.spelling = {b: c for c, b in byte_characters().items()}
 
     def _encode_word(self, word: str) -> bytes:
-        if self.special.search(word) or not unicodedata.is_normalized("NFC", word):
+        plain = word.isascii() or (is_normalized("NFC", word) and "\u03a3" not in word)
+        if not plain or any(t in word for t in self.special):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         else:
             ids = []
@@ -65,7 +65,7 @@ class WordTokenizer:
                 if not (piece.isascii() and piece.isprintable()):
                     piece = piece.encode().decode("latin-1").translate(self.spelling)
                 ids += [t.id for t in self.model.tokenize(piece)]
-        packed = np.array(ids, "<u4").tobytes()
+        packed = pack(f"<{len(ids)}I", *ids)
         if len(self.known) >= MEMO:
             self.known.clear()
         if len(word) <= LONGEST:
@@ -77,7 +77,7 @@ class WordTokenizer:
         if self.tokenizer is None:
             self._load()
         text = text or ""
-        words = WORD.findall(text) if CONTROLS.search(text) else text.split()
+        words = WORD.findall(text) if any(c in text for c in CONTROLS) else text.split()
         known, new = self.known.get, self._encode_word
         return b"".join([known(w) or new(w) for w in words])
 
