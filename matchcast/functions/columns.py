@@ -36,17 +36,3 @@ def digits_part(c: str | Column) -> Column:
 def flag(cond: Column) -> Column:
     """1 if the condition holds, 0 if it does not, NULL if it is unknown."""
     return cond.cast("int")
-
-
-def difference(a: str | Column, b: str | Column) -> Column:
-    """a - b, NULL when either side is NULL."""
-    return col_(a) - col_(b)
-
-
-def first_present(*cols: str | Column) -> Column:
-    return F.coalesce(*[col_(c) for c in cols])
-
-
-def round_half_up(c: str | Column, scale: int = 2) -> Column:
-    """Round with ties away from zero (Spark `round`, not banker's `bround`)."""
-    return F.round(col_(c), scale)

@@ -217,6 +217,9 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
             for m, s in sums.items():
                 if m in state and not state[m]["done"]:
                     _newton_update(state[m], s, p, tol)
+        late = [m for m, st in state.items() if not st["done"]]
+        if late:
+            raise RuntimeError(f"logistic models {late} did not converge in {max_iter} steps")
         fits = {}
         for m, st in state.items():
             w = st["w"] if st["acc"] is None else st["acc"]["w"]

@@ -63,7 +63,7 @@ def blended_score_forecast(df: DataFrame, entity: str, season: str, week: str,
 
 
 def dynamic_span_mean(df: DataFrame, entity: Sequence[str], order: Sequence[str],
-                      value: str, span: Column, spans: Sequence[int], out: str,
+                      value: str, span: Column, spans: Sequence[int] | None, out: str,
                       max_rows: int | None = None) -> DataFrame:
     """Exponentially weighted mean of an entity's history, each row using its
     own span on the whole history up to and including itself.
@@ -77,9 +77,11 @@ def dynamic_span_mean(df: DataFrame, entity: Sequence[str], order: Sequence[str]
     grow like r^-j, so entities with histories longer than `max_rows`
     (default: the longest that cannot overflow, a few thousand rows) take
     the exact grouped path instead (`grouped_dynamic_span_mean`).
-    `spans` must list every span value that `span` yields; a row with any
-    other span fails the job.
+    `spans` lists every span value that `span` yields, and a row with any
+    other span fails the job; None reads them from the rows first.
     """
+    if spans is None:
+        spans = [r[0] for r in df.select(span).distinct().collect()] or [2]
     spans = sorted(set(int(s) for s in spans))
     if not spans or spans[0] <= 1:
         raise ValueError("spans must be integers greater than 1")

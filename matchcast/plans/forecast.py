@@ -345,13 +345,17 @@ def weekly_forecast_report(t: Tables, holdout: str | None = None) -> DataFrame:
 def run_weekly_forecast(spark, folder: str, holdout: str | None = None,
                         out: str | None = None) -> DataFrame:
     """The weekly job: write the cross-validated metrics and the period's
-    report (partitioned by period, so a rerun replaces only that period)."""
+    report (partitioned by period, so a rerun replaces only that period).
+    Without an open period the report is empty and not written."""
     t = Tables(spark, folder)
     key = _holdout(t, holdout)
     base = out or work_path(spark, folder, "forecast")
-    metrics = forecast_cv_metrics(t, holdout=key).withColumn("season_week", F.lit(key))
+    metrics = forecast_cv_metrics(t, holdout=key).withColumn("season_week", F.lit(key or "no open period"))
     replace_table(metrics, f"{base}/cv_metrics", partition_by=["season_week"])
-    report = weekly_forecast_report(t, holdout=key).withColumn("season_week", F.lit(key))
+    report = weekly_forecast_report(t, holdout=key)
+    if key is None:
+        return report
+    report = report.withColumn("season_week", F.lit(key))
     written = replace_table(report, f"{base}/report", partition_by=["season_week"])
     return written.filter(F.col("season_week") == F.lit(key)).select(*report.columns[:-1])
 

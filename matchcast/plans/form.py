@@ -96,9 +96,7 @@ def dynamic_span_epa(t: Tables) -> DataFrame:
     key, order = ["series", "team"], ["season", "week"]
     rows = lag_value(rows, key, order, "epa", "epa_shifted")
     rows = rows.withColumn("span", F.greatest(F.col("week"), F.lit(presets.SPAN_FLOOR)))
-    spans = range(presets.SPAN_FLOOR, presets.MAX_WEEK + 1)
-    rows = dynamic_span_mean(rows, key, order, "epa_shifted", F.col("span"), spans,
-                             "ewma_dynamic_window")
+    rows = dynamic_span_mean(rows, key, order, "epa_shifted", F.col("span"), None, "ewma_dynamic_window")
     return rows.select("series", "team", "season", "week", "epa", "epa_shifted", "span",
                        "ewma_dynamic_window")
 

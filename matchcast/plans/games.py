@@ -144,9 +144,9 @@ def merge_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
 def odds_update_merge(t: Tables) -> DataFrame:
     """Base lines with late corrections merged in: corrections fill gaps only,
     one current row per game. Merging the same corrections again is a no-op."""
-    base = drop_copies(t.odds, TABLE_KEYS["odds"]).select(
+    base = drop_copies(t.odds.select(
         "schedule_date", "team_home", "team_away", "team_favorite_id",
-        "spread_favorite", "over_under_line")
+        "spread_favorite", "over_under_line"), TABLE_KEYS["odds"])
     return merge_corrections(base, _chosen_corrections(t))
 
 

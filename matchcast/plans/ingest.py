@@ -10,9 +10,9 @@ from matchcast.functions.columns import nan_to_null
 from matchcast.plans.base import plan
 from matchcast.plans.games import GAME_KEY, game_feature_table
 from matchcast.sources.files import read_csv, write_csv
-from matchcast.sources.sinks import replace_table
+from matchcast.sources.sinks import read_if_exists, replace_table
 from matchcast.sources.tables import Tables
-from matchcast.workspace import work_path
+from matchcast.workspace import checkpoint_root, work_path
 
 PLAY_COLUMNS = ["play_id", "game_id", "season", "week", "posteam", "defteam", "play_type",
                 "rush_attempt", "pass_attempt", "epa", "desc", "loaded_at"]
@@ -44,10 +44,16 @@ def split_plays(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_plays(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Write clean plays partitioned by season, replacing only the seasons
-    present in `raw`, and the quarantined rows with their reasons."""
+    present in `raw`, and the quarantined rows with their reasons. Rows
+    quarantined before stay only for seasons that `raw` does not touch."""
     clean, bad = split_plays(raw)
-    replace_table(bad.withColumn("season_part", F.coalesce(F.col("season"), F.lit(-1))),
-                  quarantine, partition_by=["season_part"])
+    before = read_if_exists(raw.sparkSession, quarantine)
+    if before is not None:
+        checkpoint_root(raw.sparkSession)
+        loaded = raw.select(F.col("season").alias("_season")).distinct()
+        kept = before.join(loaded, F.col("season").eqNullSafe(F.col("_season")), "left_anti")
+        bad = bad.unionByName(kept.select(*bad.columns).checkpoint())
+    replace_table(bad, quarantine)
     return replace_table(clean, table, partition_by=["season"])
 
 

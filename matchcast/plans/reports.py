@@ -13,6 +13,7 @@ from matchcast.plans.base import plan
 from matchcast.plans.form import clean_plays
 from matchcast.plans.games import GAME_KEY, clean_schedule, game_lines, game_results
 from matchcast.sources.tables import Tables
+from matchcast.workspace import checkpoint_root
 
 
 def _both_sides(g: DataFrame, home: dict[str, str], away: dict[str, str]) -> DataFrame:
@@ -128,7 +129,7 @@ def play_mix_by_team_season(t: Tables) -> DataFrame:
 
 
 def _scrimmage_plays(t: Tables) -> DataFrame:
-    p = clean_plays(t, ["posteam", "season", "game_id", "rush_attempt", "pass_attempt", "epa"])
+    p = clean_plays(t, ["posteam", "season", "rush_attempt", "pass_attempt", "epa"])
     return p.filter(F.col("posteam").isNotNull()
                     & ((F.col("rush_attempt") == 1) | (F.col("pass_attempt") == 1))
                     & F.col("epa").isNotNull() & ~F.isnan("epa"))
@@ -140,6 +141,9 @@ def team_epa_season_ranking(t: Tables) -> DataFrame:
     passing play (ties share a rank)."""
     s = _scrimmage_plays(t).groupBy("season", "posteam").agg(
         F.count(F.lit(1)).alias("n_plays"), F.avg("epa").alias("mean_epa"))
+    # ranks compare means exactly, so every branch must read the same ones
+    checkpoint_root(t.spark)
+    s = s.checkpoint()
     r = positions_within(s, ["season"], -F.col("mean_epa"), [F.col("mean_epa").desc()],
                          "rank", fn=F.rank)
     return r.select("season", "posteam", "n_plays", "mean_epa", "rank")
@@ -193,7 +197,7 @@ def team_bye_weeks(t: Tables) -> DataFrame:
     played = s.select("team_id", "schedule_season", F.col("schedule_week").alias("week")).distinct()
     span = (s.filter(F.col("schedule_week") <= last_regular)
             .groupBy("team_id", "schedule_season").agg(F.max("schedule_week").alias("_last")))
-    weeks = span.select("team_id", "schedule_season",
+    weeks = span.filter("_last >= 1").select("team_id", "schedule_season",
                         F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("week"))
     return weeks.join(played, ["team_id", "schedule_season", "week"], "left_anti")
 

@@ -28,10 +28,8 @@ SCORE_WINDOW = 5
 SCORE_ALPHA = 0.4
 
 # Dynamic-span smoothing of weekly play efficiency: the span is the week
-# number with this floor. Weeks run to 22 in the longest season, and the
-# forecast week adds one more.
+# number with this floor.
 SPAN_FLOOR = 10
-MAX_WEEK = 23
 
 # Team codes rewritten in the play data before it meets the game table.
 TEAM_CODE_FIXES = {"LA": "LAR"}

@@ -79,12 +79,13 @@ def _mark_table(spark: SparkSession, path: str) -> None:
         fs.create(marker, True).close()
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None when nothing was written there."""
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at `path`, or None when nothing was written there.
+    With a schema, a folder without files is an empty table."""
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
         return None
-    return spark.read.parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> None:

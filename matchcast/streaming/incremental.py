@@ -58,7 +58,7 @@ def _smooth(weekly: DataFrame, horizon: DataFrame) -> DataFrame:
     rows = lag_value(rows, ["series", "team"], ["season", "week"], "epa", "epa_shifted")
     span = F.greatest(F.col("week"), F.lit(presets.SPAN_FLOOR))
     return dynamic_span_mean(rows, ["series", "team"], ["season", "week"], "epa_shifted", span,
-                             range(presets.SPAN_FLOOR, presets.MAX_WEEK + 1), "ewma_dynamic_window")
+                             None, "ewma_dynamic_window")
 
 
 def _pivot(series: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def _pivot(series: DataFrame) -> DataFrame:
 
 def committed(spark: SparkSession, root: str) -> tuple[int, object]:
     """(version, high mark) of the last committed run; (0, None) if none."""
-    marks = read_if_exists(spark, f"{root}/marks")
+    # the folder holds no file yet if the first run stopped during its commit
+    marks = read_if_exists(spark, f"{root}/marks", MARK_SCHEMA)
     if marks is None:
         return 0, None
     row = marks.orderBy(F.col("version").desc()).first()
