@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchcast.llm.columns import with_results
+from matchcast.llm.columns import free_name, with_results
 from matchcast.llm.labelled import training_texts
 from matchcast.llm.passages import RunHashes
 
@@ -184,4 +184,5 @@ def score_quality(df: DataFrame, documents: DataFrame, labels: DataFrame, text:
         found = [pooled(vectors.value, ids, t) for t in texts]
         return [model.value.score(np.stack(found)).tolist() if found else []]
 
-    return with_results(df.withColumn("_scored", F.col(text)), "_scored", score, [("score", T.DoubleType())]).drop("_scored")
+    copy = free_name(df, "_scored")
+    return with_results(df.withColumn(copy, F.col(text)), copy, score, [("score", T.DoubleType())]).drop(copy)

@@ -16,7 +16,6 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchcast.llm.columns import free_name
 from matchcast.workspace import checkpoint_root
 
 #: Rows of a block, as a power of two.
@@ -81,8 +80,8 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    df = df.drop("shard", "slot")
-    row, order = free_name(df, "_row"), free_name(df, "_order")
+    df = df.drop("shard", "slot").select(F.struct("*").alias("_in"))  # no column can clash
+    row, order = "_row", "_order"
     # The first permutation: rows in random order within their partition, numbered.
     dealt = (df.withColumn(order, F.rand(seed)).sortWithinPartitions(order)
              .withColumn(row, F.monotonically_increasing_id())
@@ -116,4 +115,4 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return (sent.withColumn("slot", F.row_number().over(within) - 1)
             .join(F.broadcast(starts), (F.col("shard") == F.col("_shard")) & (F.col("_bucket") == F.col("_part")))
             .withColumn("slot", F.col("slot") + F.col("_start"))
-            .drop(row, order, "_bucket", "_shard", "_part", "_start"))
+            .select("_in.*", "shard", "slot"))

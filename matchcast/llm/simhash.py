@@ -141,5 +141,5 @@ def drop_near_duplicates(df: DataFrame, shingle: int, radius: int, doc_id: str =
     """
     kept = (near_duplicates(df, shingle, radius, doc_id, text).where("kept")
             .select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    return (df.withColumns({"_id": F.coalesce(doc_id, F.lit(-1)), "_hash": F.xxhash64(text)})
-            .join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).drop("_id", "_hash"))
+    return (df.select(F.struct("*").alias("_in"), F.coalesce(doc_id, F.lit(-1)).alias("_id"), F.xxhash64(text).alias("_hash"))
+            .join(kept, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select("_in.*"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchcast.llm.columns import with_results
+from matchcast.llm.columns import free_name, with_results
 from matchcast.llm.labelled import training_texts
 
 LENGTHS = (4, 5, 6)
@@ -124,4 +124,5 @@ def score_toxicity(df: DataFrame, documents: DataFrame, labels: DataFrame, text:
             scores.append(1 / (1 + np.exp(-np.clip(bias + float(table[found].sum()), -40, 40))))
         return [scores]
 
-    return with_results(df.withColumn("_scored", F.col(text)), "_scored", score, [("score", T.DoubleType())]).drop("_scored")
+    copy = free_name(df, "_scored")
+    return with_results(df.withColumn(copy, F.col(text)), copy, score, [("score", T.DoubleType())]).drop(copy)
