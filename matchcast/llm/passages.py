@@ -37,7 +37,7 @@ SLICE_BITS = 20
 #: Words of one group of the exact count, about.
 GROUP_WORDS = 4_000_000
 #: Bytes of text that a task looks at together.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 23
 
 _random = np.random.default_rng(2023)
 #: For two independent hashes: a random number for each byte, and a base.
