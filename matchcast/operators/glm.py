@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STATS_SCHEMA = T.StructType([T.StructField("_model", T.IntegerType()),
+_STATS_SCHEMA = T.StructType([T.StructField("_models", T.ArrayType(T.IntegerType())),
                               T.StructField("_stats", T.ArrayType(T.DoubleType()))])
 
 
@@ -58,25 +58,13 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-# Target bytes of feature values per task in a fitting pass.
-_BYTES_PER_TASK = 32 * 1024 * 1024
-
-
-def _feature_mean(data: DataFrame, p: int) -> tuple[np.ndarray, int]:
-    """Mean feature vector and row count (one pass)."""
+def _feature_mean(data: DataFrame, p: int) -> np.ndarray:
+    """Mean feature vector (one pass); zeros without rows."""
     s = Summarizer.metrics("mean", "count").summary(array_to_vector("features")).alias("s")
     row = data.select(s).first()
     if row is None or row["s"] is None or row["s"]["count"] == 0:
-        return np.zeros(p), 0
-    return row["s"]["mean"].toArray(), int(row["s"]["count"])
-
-
-def _sized(data: DataFrame, n: int, p: int, models: int = 1) -> DataFrame:
-    """Fewer, larger partitions when the rows are few: each pass starts one
-    Python task per partition, so tiny partitions cost more than they
-    compute. Only ever lowers the partition count (no shuffle)."""
-    want = max(1, -(-n * (p + 2) * 8 * models // _BYTES_PER_TASK))
-    return data.coalesce(want) if want < data.rdd.getNumPartitions() else data
+        return np.zeros(p)
+    return row["s"]["mean"].toArray()
 
 
 def _batches(it: Iterator[pd.DataFrame], p: int, shift: np.ndarray):
@@ -106,29 +94,46 @@ def _model_masks(members, ids) -> dict[int, np.ndarray]:
 
 
 def _sum_partials(data: DataFrame, fn) -> dict[int, np.ndarray]:
+    """Sum what `fn` finds per set of models, and add each sum to its models."""
     partial = data.select("features", "label", "membership").mapInPandas(fn, _STATS_SCHEMA)
-    agg = partial.groupBy("_model").agg(Summarizer.sum(array_to_vector("_stats")).alias("s"))
-    return {r["_model"]: r["s"].toArray() for r in agg.collect()}
+    agg = partial.groupBy("_models").agg(Summarizer.sum(array_to_vector("_stats")).alias("s"))
+    sums: dict[int, np.ndarray] = {}
+    for row in agg.collect():
+        s = row["s"].toArray()
+        for m in row["_models"]:
+            sums[m] = sums[m] + s if m in sums else s
+    return sums
+
+
+def _partials(acc: dict[tuple[int, ...], np.ndarray]) -> pd.DataFrame:
+    return pd.DataFrame({"_models": [list(m) for m in acc], "_stats": [v.tolist() for v in acc.values()]})
 
 
 def fit_least_squares(data: DataFrame, p: int, membership: Column) -> dict[int, Fit]:
     """Fit one least-squares model per id in `membership` (array<int>: the
     models a row trains). `data` carries `features` array<double> of length
-    p and `label` double, neither NULL."""
-    shift, n_rows = _feature_mean(data, p)
-    data = _sized(data.withColumn("membership", membership), n_rows, p)
+    p and `label` double, neither NULL.
+
+    Rows that train the same models are multiplied once for all of them: with
+    ten folds and a model of all rows, each row counts once instead of ten times.
+    """
+    shift = _feature_mean(data, p)
+    data = data.withColumn("membership", membership)
 
     def stats(it):
-        acc: dict[int, np.ndarray] = {}
+        acc: dict[tuple[int, ...], np.ndarray] = {}
         for x, y, members in _batches(it, p, shift):
-            ids = sorted(set(np.concatenate([np.asarray(r, dtype=np.int64) for r in members]).tolist()))
-            for m, mask in _model_masks(members, ids).items():
-                xm, ym = x[mask], y[mask]
+            alike: dict[tuple[int, ...], list[int]] = {}
+            for i, models in enumerate(members):
+                alike.setdefault(tuple(int(m) for m in models), []).append(i)
+            alike.pop((), None)
+            for models, rows in alike.items():
+                xm, ym = x[rows], y[rows]
                 s = np.concatenate([xm.sum(0), [ym.sum()], (xm.T @ xm).ravel(), xm.T @ ym,
-                                    [ym @ ym, float(mask.sum())]])
-                acc[m] = acc[m] + s if m in acc else s
+                                    [ym @ ym, float(len(rows))]])
+                acc[models] = acc[models] + s if models in acc else s
         if acc:
-            yield pd.DataFrame({"_model": list(acc), "_stats": [v.tolist() for v in acc.values()]})
+            yield _partials(acc)
 
     fits = {}
     for m, s in _sum_partials(data, stats).items():
@@ -177,9 +182,8 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
     squared norm of the coefficients; the intercept is not penalised.
     Labels are 0/1. All models advance together, one pass per Newton step.
     """
-    shift, n_rows = _feature_mean(data, p)
-    data = data.withColumn("membership", membership).select("features", "label", "membership")
-    data = _sized(data, n_rows, p).persist()
+    shift = _feature_mean(data, p)
+    data = data.withColumn("membership", membership).select("features", "label", "membership").persist()
     try:
         state: dict[int, dict] = {}
         first = True
@@ -189,7 +193,7 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
                 break
 
             def stats(it, live=live, first=first):
-                acc: dict[int, np.ndarray] = {}
+                acc: dict[tuple[int, ...], np.ndarray] = {}
                 for x, y, members in _batches(it, p, shift):
                     xi = np.hstack([x, np.ones((len(x), 1))])
                     ids = sorted(set(np.concatenate([np.asarray(r, dtype=np.int64)
@@ -205,9 +209,9 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
                         loss = np.logaddexp(0.0, z) - ym * z
                         vec = np.concatenate([xm.T @ (prob - ym), ((xm * s[:, None]).T @ xm).ravel(),
                                               [loss.sum(), float(mask.sum())]])
-                        acc[m] = acc[m] + vec if m in acc else vec
+                        acc[(m,)] = acc[(m,)] + vec if (m,) in acc else vec
                 if acc:
-                    yield pd.DataFrame({"_model": list(acc), "_stats": [v.tolist() for v in acc.values()]})
+                    yield _partials(acc)
 
             sums = _sum_partials(data, stats)
             if first:

@@ -72,7 +72,8 @@ def stratified_fold_bounds(class_counts: dict, k: int) -> dict:
     starts, offset = {}, 0
     for c in sorted(class_counts):
         n = class_counts[c]
-        sizes = [sum(1 for p in range(offset, offset + n) if p % k == f) for f in range(k)]
+        # positions below x that are congruent to f: (x - f + k - 1) // k
+        sizes = [(offset + n - f + k - 1) // k - (offset - f + k - 1) // k for f in range(k)]
         bounds, acc = [], 0
         for s in sizes:
             bounds.append(acc)

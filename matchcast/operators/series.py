@@ -9,11 +9,11 @@ bounded by the calendar (seasons x weeks), not by the data volume.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchcast import presets
 
@@ -64,7 +64,7 @@ def blended_score_forecast(df: DataFrame, entity: str, season: str, week: str,
 
 def dynamic_span_mean(df: DataFrame, entity: Sequence[str], order: Sequence[str],
                       value: str, span: Column, spans: Sequence[int] | None, out: str,
-                      max_rows: int | None = None) -> DataFrame:
+                      block_rows: int | None = None) -> DataFrame:
     """Exponentially weighted mean of an entity's history, each row using its
     own span on the whole history up to and including itself.
 
@@ -72,11 +72,12 @@ def dynamic_span_mean(df: DataFrame, entity: Sequence[str], order: Sequence[str]
     sum_j r^(i-j) v_j / sum_j r^(i-j) over earlier-or-equal rows j whose v_j
     is not NULL (NULLs still count in the distance i-j); NULL if there is no
     such row. Since r^(i-j) = r^-j / r^-i, both sums are running sums of
-    r^-j-weighted terms, one per distinct span, evaluated in one ordered
-    window pass (linear in the history, no pairwise expansion). The weights
-    grow like r^-j, so entities with histories longer than `max_rows`
-    (default: the longest that cannot overflow, a few thousand rows) take
-    the exact grouped path instead (`grouped_dynamic_span_mean`).
+    r^-j-weighted terms, one per distinct span (linear in the history, no
+    pairwise expansion). The weights grow like r^-j, so they start anew in
+    every block of `block_rows` positions (default: as many as cannot
+    overflow), and a row adds the sums of the blocks before its own that still
+    weigh in a double. A row without a value has the mean of the last row with
+    one, as both of its sums shrink alike.
     `spans` lists every span value that `span` yields, and a row with any
     other span fails the job; None reads them from the rows first.
     """
@@ -85,79 +86,35 @@ def dynamic_span_mean(df: DataFrame, entity: Sequence[str], order: Sequence[str]
     spans = sorted(set(int(s) for s in spans))
     if not spans or spans[0] <= 1:
         raise ValueError("spans must be integers greater than 1")
-    rates = {s: math.log((s + 1) / (s - 1)) for s in spans}
-    limit = int(700 / max(rates.values()))
-    max_rows = limit if max_rows is None else min(max_rows, limit)
-    df = df.withColumn("_span", span)
-    sized = df.withColumn("_len", F.count(F.lit(1)).over(Window.partitionBy(*entity)))
-    short = _window_span_mean(sized.filter(F.col("_len") <= max_rows).drop("_len"),
-                              entity, order, value, spans, rates, out)
-    long = grouped_dynamic_span_mean(sized.filter(F.col("_len") > max_rows).drop("_len"),
-                                     entity, order, value, spans, out)
-    return short.unionByName(long).drop("_span")
-
-
-def _window_span_mean(df: DataFrame, entity, order, value, spans, rates, out) -> DataFrame:
-    w = _window(entity, order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("_pos", F.row_number().over(w))
-    v = F.col(value)
-    present = v.isNotNull()
-    result = None
-    for s, lr in rates.items():
-        weight = F.exp(F.col("_pos").cast("double") * F.lit(lr))
-        num = F.sum(F.when(present, weight * v)).over(run)
-        den = F.sum(F.when(present, weight)).over(run)
-        cond = F.col("_span") == F.lit(s)
-        result = F.when(cond, num / den) if result is None else result.when(cond, num / den)
-    checked = (F.when(~F.col("_span").isin(spans),
-                      F.raise_error(F.concat(F.lit("span not listed: "), F.col("_span").cast("string"))))
-               .otherwise(result))
-    return df.withColumn(out, checked.cast("double")).drop("_pos")
-
-
-def grouped_dynamic_span_mean(df: DataFrame, entity: Sequence[str], order: Sequence[str],
-                              value: str, spans: Sequence[int], out: str) -> DataFrame:
-    """The same mean for each entity's rows as one group (rows carry `_span`).
-
-    Per distinct span s it runs the recurrences N = r N + v and D = r D + 1
-    (over non-NULL v; a NULL only decays them) in one ordered pass, which is
-    exact and cannot overflow however long the history. Each group is one
-    entity's history, bounded by the calendar (one row per period).
-    """
-    import numpy as np
-    import pandas as pd
+    rates = [math.log((s + 1) / (s - 1)) for s in spans]
+    size = min(block_rows or sys.maxsize, int(600 / max(rates)))
 
-    spans = sorted(set(int(s) for s in spans))
-    fields = df.schema.fields + [T.StructField(out, T.DoubleType())]
-    schema = T.StructType(fields)
-    keys = list(order)
-
-    def per_entity(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(keys, kind="mergesort").reset_index(drop=True)
-        v = pdf[value].to_numpy(dtype=float, na_value=np.nan)
-        has = ~np.isnan(v)
-        result = np.full(len(pdf), np.nan)
-        span_of = pdf["_span"].to_numpy()
-        bad = ~np.isin(span_of, spans)
-        if bad.any():
-            raise ValueError(f"span not listed: {span_of[bad][0]}")
-        for s in np.unique(span_of):
-            r = (s - 1) / (s + 1)
-            num = den = 0.0
-            rows = span_of == s
-            for i in range(len(v)):
-                num *= r
-                den *= r
-                if has[i]:
-                    num += v[i]
-                    den += 1.0
-                if rows[i] and den > 0:
-                    result[i] = num / den
-        pdf[out] = result
-        return pdf
-
-    return df.groupBy(*entity).applyInPandas(per_entity, schema)
+    w = _window(entity, order)
+    df = df.withColumns({"_span": span, "_pos": F.row_number().over(w) - 1})
+    df = df.withColumns({"_block": F.floor(F.col("_pos") / size).cast("int"), "_at": F.col("_pos") % size + 1})
+    own = Window.partitionBy(*entity, "_block").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = Window.partitionBy(*entity).orderBy("_block")
+    present = F.col(value).isNotNull()
+
+    def total(term: Column, rate: float) -> Column:
+        sums = F.sum(term).over(own)
+        for k in range(1, math.ceil(40 / (size * rate)) + 1):  # e^-40 is below a double's precision
+            earlier = F.sum(term).over(blocks.rangeBetween(-k, -k))
+            sums += F.coalesce(earlier, F.lit(0.0)) * F.lit(math.exp(-k * size * rate))
+        return sums
+
+    means = []
+    for rate in rates:
+        weight = F.when(present, F.exp(F.col("_at") * F.lit(rate)))
+        means.append(total(weight * F.col(value), rate) / total(weight, rate))
+    df = df.withColumn("_means", F.when(present, F.array(*means)))
+    latest = F.last("_means", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    place = F.array_position(F.array(*map(F.lit, spans)), F.col("_span").cast("int"))
+    df = df.withColumns({"_means": latest, "_place": place.cast("int")})
+    unlisted = F.raise_error(F.concat(F.lit("span not listed: "), F.col("_span").cast("string")))
+    return (df.withColumn(out, F.when(F.col("_place") > 0, F.get("_means", F.col("_place") - 1))
+                          .otherwise(unlisted.cast("double")))
+            .drop("_span", "_pos", "_block", "_at", "_means", "_place"))
 
 
 def period_code(season: str, week: str) -> Column:

@@ -9,6 +9,7 @@ pass over the data (see `matchcast.operators.glm`).
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -20,11 +21,11 @@ from matchcast.operators.models import (ModelSpec, fold_from_position, hashed_fo
                                         stratified_fold_bounds, with_design)
 from matchcast.operators.ranking import positions_within
 from matchcast.plans.base import plan
-from matchcast.plans.form import matchup_form_features
+from matchcast.plans.form import store_matchup_features
 from matchcast.plans.games import GAME_KEY
 from matchcast.sources.sinks import replace_table
 from matchcast.sources.tables import Tables
-from matchcast.workspace import checkpoint_root, work_path
+from matchcast.workspace import work_path
 
 MODEL_NAMES = list(presets.MODELS)
 SHARED_NUMERIC = [c for trio in presets.GAME_PAIRS + presets.FORM_PAIRS for c in trio] + \
@@ -33,16 +34,14 @@ FULL_MODEL = presets.N_FOLDS  # model id of the fit on all training rows
 
 
 def feature_table(t: Tables) -> DataFrame:
-    """The matchup feature table, materialised once per catalogue.
+    """The stored feature table, written once per catalogue.
 
-    A reliable checkpoint (under the session's checkpoint folder) cuts the
-    lineage, so every fit and pass reads the stored rows, and concurrent
-    runs never share or overwrite each other's copy.
+    Every fit and pass reads the stored rows, so the plays are aggregated
+    once. Each run writes to a folder of its own, and concurrent runs never
+    share or overwrite each other's copy.
     """
-    def build():
-        checkpoint_root(t.spark)
-        return matchup_form_features(t).checkpoint(eager=True)
-    return t.memo("matchup_features", build)
+    return t.memo("matchup_features", lambda: store_matchup_features(
+        t, work_path(t.spark, t.folder, "model_features", uuid.uuid4().hex)))
 
 
 # ------------------------------------------------------------------ levels
@@ -343,11 +342,14 @@ def weekly_forecast_report(t: Tables, holdout: str | None = None) -> DataFrame:
 
 
 def run_weekly_forecast(spark, folder: str, holdout: str | None = None,
-                        out: str | None = None) -> DataFrame:
+                        out: str | None = None, features: str | None = None) -> DataFrame:
     """The weekly job: write the cross-validated metrics and the period's
     report (partitioned by period, so a rerun replaces only that period).
-    Without an open period the report is empty and not written."""
+    Without an open period the report is empty and not written. `features`
+    is the path of a feature table written before; by default it is built."""
     t = Tables(spark, folder)
+    if features:
+        t.memo("matchup_features", lambda: spark.read.parquet(features))
     key = _holdout(t, holdout)
     base = out or work_path(spark, folder, "forecast")
     metrics = forecast_cv_metrics(t, holdout=key).withColumn("season_week", F.lit(key or "no open period"))

@@ -162,8 +162,12 @@ def matchup_form_features(t: Tables) -> DataFrame:
 
 def write_matchup_features(spark, folder: str, path: str | None = None) -> DataFrame:
     """Build and store the feature table the three models read."""
-    path = path or work_path(spark, folder, "matchup_features")
-    return replace_table(matchup_form_features(spark, folder), path, GAME_KEY)
+    return store_matchup_features(Tables(spark, folder), path or work_path(spark, folder, "matchup_features"))
+
+
+def store_matchup_features(t: Tables, path: str) -> DataFrame:
+    """The feature table, written sorted to `path` and read back."""
+    return replace_table(matchup_form_features(t), path, GAME_KEY)
 
 
 @plan

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from matchcast.plans import audits, forecast, form, games, ingest, reports
+from matchcast.plans import audits, forecast, form, games, ingest, reports, studies
 from matchcast.plans.reference_sql import reference_sql
 from tests.conftest import folder, rows_equal
 
@@ -52,8 +52,10 @@ PLANS = {
     "open_periods": forecast.open_periods,
     "team_indicator_levels": forecast.team_indicator_levels,
     "target_summary": forecast.target_summary,
+    "dropped_games": studies.dropped_games,
+    "division_strength": studies.division_strength,
 }
-TABLES = ["team_names", "schedule", "ratings", "efficiency", "odds", "odds_updates", "plays"]
+TABLES = ["team_names", "schedule", "ratings", "efficiency", "odds", "odds_updates", "plays", "divisions"]
 
 
 def _duck(path):

@@ -45,14 +45,14 @@ def _brute(values, weeks, floor=10):
     return out
 
 
-def _dynamic(spark, rows, max_rows=None):
+def _dynamic(spark, rows, block_rows=None):
     df = spark.createDataFrame(rows, "team string, season int, week int, epa double")
     from pyspark.sql import Window
     w = Window.partitionBy("team").orderBy("season", "week")
     df = df.withColumn("shifted", F.lag("epa").over(w))
     span = F.greatest(F.col("week"), F.lit(10))
     return dynamic_span_mean(df, ["team"], ["season", "week"], "shifted", span, range(10, 24), "v",
-                             max_rows=max_rows)
+                             block_rows=block_rows)
 
 
 def test_dynamic_span_worked_example(spark):
@@ -64,8 +64,8 @@ def test_dynamic_span_worked_example(spark):
         assert (a is None and b is None) or abs(a - b) < 5e-7, (got, expected)
 
 
-@pytest.mark.parametrize("max_rows", [None, 40])
-def test_dynamic_span_matches_brute_force(spark, max_rows):
+@pytest.mark.parametrize("block_rows", [None, 7])
+def test_dynamic_span_matches_brute_force(spark, block_rows):
     rng = random.Random(7)
     rows, expect = [], {}
     for team in ["A", "B", "C"]:
@@ -78,14 +78,30 @@ def test_dynamic_span_matches_brute_force(spark, max_rows):
                 seq.append((season, week, v))
         rows += [(team, s, w, v) for s, w, v in seq]
         expect[team] = _brute([v for _, _, v in seq], [w for _, w, _ in seq])
-    # with max_rows=40 every history takes the grouped path
-    out = _dynamic(spark, rows, max_rows).orderBy("team", "season", "week").collect()
+    # with blocks of 7 rows, a mean draws on many blocks
+    out = _dynamic(spark, rows, block_rows).orderBy("team", "season", "week").collect()
     for team in expect:
         got = [r.v for r in out if r.team == team]
         for a, b in zip(got, expect[team]):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_dynamic_span_of_long_history_with_gaps(spark):
+    """5,000 rows whose weights would overflow a double in one running sum."""
+    rng = random.Random(3)
+    values = [None if 2900 < i < 3600 or rng.random() < 0.2 else rng.uniform(-1, 1) for i in range(5000)]
+    spans = [10 if i % 2 else 60 for i in range(5000)]
+    df = spark.createDataFrame(list(zip(range(5000), values, spans)), "at int, x double, s int").withColumn("team", F.lit("T"))
+    out = dynamic_span_mean(df, ["team"], ["at"], "x", F.col("s"), [10, 60], "v").orderBy("at").collect()
+    sums = {10: [0.0, 0.0], 60: [0.0, 0.0]}
+    for row in out:
+        for s, total in sums.items():
+            r = (s - 1) / (s + 1)
+            total[:] = [t * r + n for t, n in zip(total, (0, 0) if row.x is None else (row.x, 1))]
+        value, weight = sums[row.s]
+        assert (row.v is None) if weight == 0 else math.isclose(row.v, value / weight, rel_tol=1e-9, abs_tol=1e-12)
+
+
 def test_dynamic_span_rejects_unlisted_span(spark):
     df = spark.createDataFrame([("T", 2021, 30, 0.1)], "team string, season int, week int, epa double")
     out = dynamic_span_mean(df, ["team"], ["season", "week"], "epa", F.col("week"), range(10, 24), "v")
