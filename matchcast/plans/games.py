@@ -18,9 +18,9 @@ from matchcast.operators.relational import (attach_sides, drop_copies, latest_by
                                             one_per_key, pair_deltas, resolve_ids)
 from matchcast.operators.series import blended_score_forecast
 from matchcast.plans.base import plan
-from matchcast.sources.sinks import read_if_exists, replace_table
+from matchcast.sources.sinks import read_latest, replace_table, write_next
 from matchcast.sources.tables import TABLE_KEYS, Tables
-from matchcast.workspace import checkpoint_root, work_path
+from matchcast.workspace import work_path
 
 _IDS = [("team_home", "team_home_id"), ("team_away", "team_away_id")]
 
@@ -388,17 +388,14 @@ def write_game_table(spark, folder: str, path: str | None = None) -> DataFrame:
 def upsert_lines(spark, folder: str, path: str | None = None) -> DataFrame:
     """Upsert the corrected lines into the stored lines table: games present
     in the odds are replaced by their merged rows, other stored games stay.
-    Rerunning with the same odds and corrections changes nothing."""
+    Rerunning with the same odds and corrections changes nothing, and a run
+    that stops midway leaves the stored lines as they were."""
     t = Tables(spark, folder)
     path = path or work_path(spark, folder, "lines")
     incoming = odds_update_merge(t)
-    stored = read_if_exists(spark, path)
+    stored = read_latest(spark, path)
     if stored is None:
-        merged = incoming
-    else:
-        key = ["schedule_date", "team_home", "team_away"]
-        merged = stored.select(*incoming.columns).join(incoming.select(*key), key, "left_anti") \
-                       .unionByName(incoming)
-    # the stored table is read by the merge itself: cut the lineage before replacing it
-    checkpoint_root(spark)
-    return replace_table(merged.checkpoint(eager=True), path)
+        return write_next(incoming, path)
+    key = ["schedule_date", "team_home", "team_away"]
+    other = stored.select(*incoming.columns).join(incoming.select(*key), key, "left_anti")
+    return write_next(other.unionByName(incoming), path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,9 +11,9 @@ from pyspark.sql import types as T
 from matchcast.functions.columns import nan_to_null
 from matchcast.plans.base import plan
 from matchcast.plans.games import GAME_KEY, game_feature_table
-from matchcast.sources.files import read_csv, write_csv
+from matchcast.sources.files import EXACT_CSV_READ, read_csv, read_layouts, write_csv
 from matchcast.sources.sinks import read_if_exists, replace_table
-from matchcast.sources.tables import Tables
+from matchcast.sources.tables import TABLE_SCHEMAS, Tables
 from matchcast.workspace import checkpoint_root, work_path
 
 PLAY_COLUMNS = ["play_id", "game_id", "season", "week", "posteam", "defteam", "play_type",
@@ -57,6 +59,24 @@ def ingest_plays(raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     return replace_table(clean, table, partition_by=["season"])
 
 
+def load_season_files(spark: SparkSession, paths: Sequence[str], fmt: str = "csv") -> DataFrame:
+    """The plays of files that hold a season each, every row as often as it
+    comes. Columns are matched by name and NULL where a file lacks them; a NaN
+    epa becomes NULL. CSV files are read as `EXACT_CSV_WRITE` writes them."""
+    known = TABLE_SCHEMAS["plays"]
+    if not paths:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, kind) for c, kind in known.items()]))
+    plays = read_layouts(spark, paths, fmt, **(EXACT_CSV_READ if fmt == "csv" else {}))
+    plays = plays.withColumns({c: (F.col(c) if c in plays.columns else F.lit(None)).cast(kind) for c, kind in known.items()})
+    return plays.withColumn("epa", nan_to_null("epa"))
+
+
+def ingest_season_files(spark: SparkSession, paths: Sequence[str], table: str, quarantine: str,
+                        fmt: str = "parquet") -> DataFrame:
+    """Load season files into the clean play table (see `ingest_plays`)."""
+    return ingest_plays(load_season_files(spark, paths, fmt), table, quarantine)
+
+
 @plan
 def play_quarantine(t: Tables) -> DataFrame:
     """Raw plays the clean play table rejects, with the reason."""

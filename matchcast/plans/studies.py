@@ -1,4 +1,4 @@
-"""Studies of the game data: lost games, divisions, and bets on the forecasts."""
+"""Studies of the game data: lost games, divisions, the coming season, and bets on the forecasts."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from matchcast import presets
 from matchcast.functions import football as fb
+from matchcast.operators import glm
 from matchcast.operators.relational import attach_sides, drop_copies, resolve_ids
 from matchcast.plans.base import plan
 from matchcast.plans.forecast import feature_table, weekly_backtest
 from matchcast.plans.games import GAME_KEY, game_results, team_score_forecast
+from matchcast.plans.reports import team_season_records
 from matchcast.sources.tables import TABLE_KEYS, Tables
+from matchcast.workspace import checkpoint_root
 
 
 @plan
@@ -109,3 +112,42 @@ def forecast_vs_baselines(t: Tables, season: int | None = None) -> DataFrame:
     return b.agg(F.array(
         *[judged(c, F.col(c) > 0.5, F.avg((F.col(c) - won) ** 2)) for c in ("model", "elo")],
         judged("line", F.col("home_team_spread") < 0, F.lit(None).cast("double"))).alias("all")).select(F.inline("all"))
+
+
+@plan
+def season_strength(t: Tables) -> DataFrame:
+    """Per team and season: games, share won, points scored and allowed a
+    game, the mean pre-game Elo, and the share won in the season after."""
+    g = game_results(t).filter(F.col("team_home_id").isNotNull() & F.col("team_away_id").isNotNull())
+    sides = F.array(*[F.struct(F.col(f"team_{s}_id").alias("team_id"), F.col(f"elo_{s}_pre").alias("elo"))
+                      for s in ("home", "away")])
+    elo = (g.select(F.col("schedule_season").alias("season"), F.inline(sides))
+           .groupBy("team_id", "season").agg(F.avg("elo").alias("elo")))
+    s = team_season_records(t).select(
+        "team_id", F.col("schedule_season").alias("season"), "games", (F.col("wins") / F.col("games")).alias("win_share"),
+        (F.col("points_for") / F.col("games")).alias("scored"), (F.col("points_against") / F.col("games")).alias("allowed"))
+    after = s.select("team_id", (F.col("season") - 1).alias("season"), F.col("win_share").alias("next_win_share"))
+    return s.join(elo, ["team_id", "season"], "left").join(after, ["team_id", "season"], "left")
+
+
+@plan
+def next_season_wins(t: Tables) -> DataFrame:
+    """Every team's wins in the coming season, predicted from its latest one.
+
+    Least squares over all past team seasons. Without any of them, or for a
+    team without an Elo, the prediction is NULL.
+    """
+    measures = ["win_share", "scored", "allowed", "elo"]
+    checkpoint_root(t.spark)
+    s = season_strength(t).checkpoint()
+    complete = F.forall(F.array(*measures), lambda x: x.isNotNull())
+    s = s.withColumn("features", F.when(complete, F.array(*measures)))
+    past = s.filter(F.col("features").isNotNull() & F.col("next_win_share").isNotNull())
+    fits = glm.fit_least_squares(past.select("features", F.col("next_win_share").alias("label")), len(measures),
+                                 F.array(F.lit(0)))
+    latest = s.join(s.agg(F.max("season").alias("season")), "season", "left_semi")
+    latest = (glm.score(latest, fits[0], False, "share") if fits
+              else latest.withColumn("share", F.lit(None).cast("double")))
+    share = F.when(F.col("share").isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "share")))
+    return latest.select("team_id", (F.col("season") + 1).alias("season"), share.alias("predicted_win_share"),
+                         (share * F.col("games")).alias("predicted_wins"))

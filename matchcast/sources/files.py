@@ -15,6 +15,13 @@ from matchcast.sources.sinks import check_replaceable
 CSV_NULL = "\\N"
 
 
+# Options under which headed CSV files keep every text as it is: NULL is an
+# empty field, empty text a quoted one, and quotes are doubled.
+_EXACT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EXACT_CSV_WRITE = _EXACT_CSV | {"compression": "gzip", "emptyValue": '""', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+EXACT_CSV_READ = _EXACT_CSV | {"multiLine": True, "nullValue": "\0", "emptyValue": "", "mode": "FAILFAST"}
+
+
 def read_layouts(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet",
                  schema: T.StructType | None = None, **options) -> DataFrame:
     """Read files that share a table but not a column layout (for example one

@@ -94,3 +94,32 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     _mark_table(df.sparkSession, path)
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The versions of a table (folders `v=<n>`), and whether each is complete."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return {}
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = [s.getPath() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v=")]
+    return {int(f.getName()[2:]): fs.exists(jpath(f, _MARKER)) for f in folders}
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last complete version that `write_next` wrote, or None."""
+    complete = [v for v, whole in _versions(spark, path).items() if whole]
+    return spark.read.parquet(f"{path}/v={max(complete)}") if complete else None
+
+
+def write_next(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as the next version of the table at `path` and read it back.
+
+    Readers see it once it is complete; a write that stops midway leaves the
+    version before in force. Earlier versions stay, so `df` may read them.
+    """
+    spark = df.sparkSession
+    version = f"{path}/v={max(_versions(spark, path), default=0) + 1}"
+    df.write.parquet(version)
+    _mark_table(spark, version)
+    return spark.read.schema(df.schema).parquet(version)

@@ -10,7 +10,7 @@ import pytest
 
 
 from matchcast.plans import ingest
-from matchcast.sources.files import read_csv, read_layouts, write_csv
+from matchcast.sources.files import EXACT_CSV_WRITE, read_csv, read_layouts, write_csv
 from matchcast.workspace import checkpoint_root
 
 TS = dt.datetime(2022, 9, 12, 3, 0, 0)
@@ -110,3 +110,30 @@ def test_a_folder_that_is_not_a_table_is_never_replaced(spark):
     table = os.path.join(root, "t")
     replace_table(df, table)
     assert replace_table(spark.createDataFrame([(2,)], "x int"), table).first().x == 2
+
+
+def test_season_files_keep_every_text_and_number(spark):
+    # made-up texts that a careless CSV file would change
+    texts = [None, "", " outer ", 'say "hi", then', "two\nlines", "a\r\nb", "c\rd", "\\N", "\\", '\\"', '"', "#x", "NULL", ",", "ü\t"]
+    numbers = [None, 0.1 + 0.2, -1e-300, 1e22, 5e-324]
+    rows = [(i, 2020, text, numbers[i % 5], TS.replace(microsecond=i)) for i, text in enumerate(texts)]
+    schema = "play_id bigint, season int, desc string, epa double, loaded_at timestamp"
+    root = _scratch(spark)
+    both = spark.createDataFrame(rows, schema)
+    both.coalesce(1).write.options(**EXACT_CSV_WRITE).csv(f"{root}/2020")
+    (spark.createDataFrame([(99, float("nan"), 2021), (99, float("nan"), 2021)], "play_id bigint, epa double, season int")
+     .write.options(**EXACT_CSV_WRITE).csv(f"{root}/2021"))
+    found = ingest.load_season_files(spark, [f"{root}/2020", f"{root}/2021"]).select(*both.columns)
+    expected = rows + [(99, 2021, None, None, None)] * 2
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_a_corrected_season_leaves_no_old_quarantine(spark):
+    root = _scratch(spark)
+    spark.createDataFrame([_play(1, 2021, rush=7), _play(2, 2022, rush=7)], PLAY_SCHEMA).write.parquet(f"{root}/old")
+    columns = [c.split()[0] for c in PLAY_SCHEMA.split(", ")]
+    spark.createDataFrame([_play(2, 2022)], PLAY_SCHEMA).select(*columns[::-1]).write.parquet(f"{root}/new")
+    ingest.ingest_season_files(spark, [f"{root}/old"], f"{root}/t", f"{root}/q")
+    out = ingest.ingest_season_files(spark, [f"{root}/new"], f"{root}/t", f"{root}/q")
+    assert [r.play_id for r in out.collect()] == [2]
+    assert [r.play_id for r in spark.read.parquet(f"{root}/q").collect()] == [1]

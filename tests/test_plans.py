@@ -101,3 +101,16 @@ def test_lines_upsert_is_idempotent(spark):
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
     want = games.odds_update_merge(spark, folder("odd")).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_an_interrupted_upsert_leaves_the_stored_lines(spark):
+    import uuid
+    from matchcast.sources.sinks import read_latest
+    from matchcast.workspace import checkpoint_root
+    path = f"{checkpoint_root(spark)}/test-lines-{uuid.uuid4().hex[:8]}"
+    stored = games.upsert_lines(spark, folder("odd"), path)
+    # a write that stopped before its end has data but no mark
+    stored.limit(1).write.parquet(f"{path}/v=2")
+    assert read_latest(spark, path).count() == stored.count()
+    again = games.upsert_lines(spark, folder("odd"), path)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, stored.collect()), key=repr)

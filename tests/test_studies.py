@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from matchcast.plans import studies
@@ -54,3 +55,21 @@ def test_forecasters(catalogue, games):
         assert math.isclose(found[name].accuracy, sum(pick(g) == g.home_team_win for g in judged) / len(judged))
     brier = sum((g.elo_prob1 - g.home_team_win) ** 2 for g in judged) / len(judged)
     assert math.isclose(found["elo"].brier_score, brier) and found["line"].brier_score is None
+
+
+def test_next_season_wins(catalogue):
+    seasons = studies.season_strength(catalogue).collect()
+    measures = ("win_share", "scored", "allowed", "elo")
+    known = [r for r in seasons if None not in [r[m] for m in measures]]
+    past = [r for r in known if r.next_win_share is not None]
+    design = np.array([[1, *[r[m] for m in measures]] for r in past], float)
+    weights = np.linalg.lstsq(design, np.array([r.next_win_share for r in past]), rcond=None)[0]
+    last = max(r.season for r in seasons)
+    found = {r.team_id: r for r in studies.next_season_wins(catalogue).collect()}
+    assert past and set(found) == {r.team_id for r in seasons if r.season == last}
+    for r in known:
+        if r.season == last:
+            share = min(1, max(0, weights @ [1, *[r[m] for m in measures]]))
+            assert found[r.team_id].season == last + 1
+            assert math.isclose(found[r.team_id].predicted_win_share, share, abs_tol=1e-8)
+            assert math.isclose(found[r.team_id].predicted_wins, share * r.games, abs_tol=1e-7)
