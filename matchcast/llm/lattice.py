@@ -88,7 +88,8 @@ def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
         links = np.zeros(len(ids), np.int64)
         for part in range(0, len(a), 1 << 17):
             x, y = a[part:part + (1 << 17)], b[part:part + (1 << 17)]
-            # A pair counts in the first cell that its vectors share.
+            # A pair counts in the first cell that its vectors share, in the order of the smaller uid's cells.
+            x, y = np.where(ids[x] < ids[y], (x, y), (y, x))
             shared = np.zeros((len(x), keys.shape[1]), bool)
             for k in range(keys.shape[1]):
                 shared |= keys[x] == keys[y, k][:, None]

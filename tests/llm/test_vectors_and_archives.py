@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +46,32 @@ def test_links_against_all_pairs(spark, table, vectors):
     assert lattice.near_duplicate_vectors(spark.createDataFrame([], SCHEMA), 0.95).count() == 0
 
 
+@pytest.mark.parametrize("blocks", [(0, 0), (0, 1)])
+@pytest.mark.parametrize("orders", [([0, 1], [1, 0]), ([1, 0], [0, 1]), ([0, 1], [0, 1])])
+def test_a_pair_that_shares_two_cells_counts_once(orders, blocks):
+    """Each vector's own cell is the other's neighbouring one; rows come in any order."""
+    keys, links = [[1, 2], [2, 1]], Counter()
+    for cell, order in zip((1, 2), orders):
+        batch = pa.RecordBatch.from_pydict({
+            "uid": order, "cell": [cell] * 2, "low": [blocks[0]] * 2, "high": [blocks[1]] * 2,
+            "block": [blocks[k] for k in range(2)], "rows": [1, 1], "vector": [[1.0, 0.0]] * 2, "keys": [keys[i] for i in order]})
+        for found in lattice._compare(iter([batch]), 0.9):
+            links.update(dict(zip(found["uid"].to_pylist(), found["links"].to_pylist())))
+    assert links == {0: 1, 1: 1}
+
+
+def test_links_of_crowded_cells_in_any_order(spark, monkeypatch):
+    """Many close vectors, so that their cells are compared in several blocks."""
+    rng = np.random.default_rng(5)
+    good = np.repeat(rng.normal(size=(20, 16)), 40, axis=0) + rng.normal(size=(800, 16)) * 0.04
+    order = rng.permutation(len(good)).tolist()
+    monkeypatch.setattr(lattice, "BLOCK", 3)
+    rows = spark.createDataFrame([(i, good[i].tolist(), "x") for i in order], "vec_id bigint, embedding array<double>, rows string")
+    near = cosines(good) >= 0.95
+    found = {r["vec_id"]: r["n_links"] for r in lattice.near_duplicate_vectors(rows, 0.95).collect()}
+    assert [found[i] for i in range(len(good))] == (near.sum(axis=1) - 1).tolist()
+
+
 def test_lattice_points_are_nearest():
     y = np.random.default_rng(2).normal(size=(200, 8))
     near, other, gap = lattice.lattice_points(y)
