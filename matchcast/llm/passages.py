@@ -9,7 +9,8 @@ leaves about a tenth as many to count.
    fixed size and never estimates too little.
 2. Windows whose anchor may occur twice are grouped exactly, by 128 bits of
    hashes. A task sends each window on only once, so a passage that fills a
-   third of the corpus reaches a group as one row from each task.
+   third of the corpus reaches a group as one row from each task. Windows of a
+   common anchor differ in the words around it, so they are dealt out further.
 3. The words that repeated windows cover are removed.
 
 When the corpus outgrows the sketch, more windows are grouped exactly; none is
@@ -36,6 +37,10 @@ SKETCH_BITS = 27
 SLICE_BITS = 20
 #: Words of one group of the exact count, about.
 GROUP_WORDS = 4_000_000
+#: An anchor found so many times is common: its windows go to many groups.
+COMMON = 10_000
+#: Bits for how often one part of a task met a counter; more count as the most that fits.
+TIMES_BITS = 12
 #: Bytes of text that a task looks at together.
 TOGETHER = 1 << 23
 
@@ -120,13 +125,14 @@ def _parts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list[tupl
         yield part
 
 
-def sketch(texts: DataFrame, window: int) -> tuple[np.ndarray, int]:
-    """Two rows of bits, set where a counter may have reached two, and the number of words.
+def sketch(texts: DataFrame, window: int) -> tuple[np.ndarray, list[np.ndarray], int]:
+    """Two rows of bits, set where a counter may have reached two, each row's common counters, and the number of words.
 
     Tasks send the counters they touched, slice by slice, and each slice is
-    merged while it streams by. The result has 2 x 2^27 bits for any corpus.
+    merged while it streams by. The bits are 2 x 2^27 for any corpus; common
+    counters, in order, are at most one for every COMMON anchors.
     """
-    short, slices = anchor_length(window), 1 << SKETCH_BITS - SLICE_BITS
+    short, slices, common, most = anchor_length(window), 1 << SKETCH_BITS - SLICE_BITS, COMMON, (1 << TIMES_BITS) - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RunHashes()
@@ -139,7 +145,7 @@ def sketch(texts: DataFrame, window: int) -> tuple[np.ndarray, int]:
             for row in range(2):
                 cells, times = np.unique(cells_of(found, row), return_counts=True)
                 ends = np.searchsorted(cells, np.arange(slices + 1) << SLICE_BITS)
-                packed = ((cells & ((1 << SLICE_BITS) - 1)) * 2 + (times > 1)).astype("<u4")
+                packed = ((cells & ((1 << SLICE_BITS) - 1)) << TIMES_BITS | np.minimum(times, most)).astype("<u4")
                 yield pa.RecordBatch.from_pydict({
                     "slice": np.arange(slices) + row * slices, "words": [words * (row + k == 0) for k in range(slices)],
                     "counters": pa.array([packed[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
@@ -147,24 +153,26 @@ def sketch(texts: DataFrame, window: int) -> tuple[np.ndarray, int]:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for number, group in groupby(rows, key=lambda row: row[0]):
-            once, twice = np.zeros((2, 1 << SLICE_BITS), bool)
-            words = 0
+            total, words = np.zeros(1 << SLICE_BITS, np.int64), 0
             for _, more, packed in group:
                 touched = np.frombuffer(packed, "<u4")
-                cells = touched >> 1
-                twice[cells[once[cells] | (touched & 1 > 0)]] = True
-                once[cells] = True
+                total[touched >> TIMES_BITS] += touched & most
                 words += more
-            yield pa.RecordBatch.from_pydict(
-                {"slice": [number], "words": [words], "counters": [np.packbits(twice).tobytes()]})
+            often = np.flatnonzero(total >= common) + (number % slices << SLICE_BITS)
+            yield pa.RecordBatch.from_pydict({
+                "slice": [number], "words": [words], "counters": [np.packbits(total > 1).tobytes()],
+                "common": [often.astype("<i8").tobytes()]})
 
     schema = "slice bigint, words bigint, counters binary"
-    merged = texts.mapInArrow(count, schema).repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, schema)
+    merged = (texts.mapInArrow(count, schema).repartition("slice").sortWithinPartitions("slice")
+              .mapInArrow(merge, f"{schema}, common binary"))
     bits, words = np.zeros((2 * slices, (1 << SLICE_BITS) // 8), np.uint8), 0
+    often = [np.zeros(0, np.int64)] * (2 * slices)
     for row in merged.toLocalIterator():
         bits[row["slice"]] = np.frombuffer(row["counters"], np.uint8)
+        often[row["slice"]] = np.frombuffer(row["common"], "<i8")
         words += row["words"]
-    return bits.reshape(2, -1), words
+    return bits.reshape(2, -1), [np.concatenate(often[:slices]), np.concatenate(often[slices:])], words
 
 
 def cells_of(hashes: np.ndarray, row: int) -> np.ndarray:
@@ -217,8 +225,9 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     `spans` holds the first word of a covered run and the word after its last,
     by turns, in order. Documents without any are left out.
     """
-    bits, words = sketch(texts, window)
+    bits, often, words = sketch(texts, window)
     twice = texts.sparkSession.sparkContext.broadcast(bits)
+    common = texts.sparkSession.sparkContext.broadcast(often)
     groups, short = max(1, -(-words // GROUP_WORDS)), anchor_length(window)
 
     def maybe_again(hashes: np.ndarray) -> np.ndarray:
@@ -228,6 +237,13 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             found &= twice.value[row][cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1 > 0
         return found
 
+    def group_of(anchor: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """Equal windows share a group; so do all windows of an anchor that is not common."""
+        spread = np.ones(len(anchor), bool)
+        for row in range(2):
+            spread &= np.isin(cells_of(anchor, row), common.value[row])
+        return (np.where(spread, whole, anchor) % np.uint64(groups)).astype(np.int64)
+
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = RunHashes()
         for part in _parts(batches, window):
@@ -243,11 +259,12 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             known = spans_of(ids, *covered(owner[again], place[again], window))
             # Other tasks need to hear of each window once only.
             owner, place, anchor, whole = (x[~again | leader] for x in (owner, place, anchor, whole))
-            group = (anchor % np.uint64(groups)).astype(np.int64)
+            group = group_of(anchor, whole)
             order = np.argsort(group, kind="stable")
             owner, place, anchor, whole, group = (x[order] for x in (owner, place, anchor, whole, group))
             first = np.flatnonzero(np.concatenate((
-                [True], (np.diff(owner) != 0) | (np.diff(place) != 1) | (anchor[1:] != anchor[:-1])))[:len(owner)])
+                [True], (np.diff(group) != 0) | (np.diff(owner) != 0) | (np.diff(place) != 1)
+                | (anchor[1:] != anchor[:-1])))[:len(owner)])
             runs = np.empty(len(first), RUN)
             runs["anchor"], runs["place"], runs["windows"] = anchor[first], place[first], np.diff(np.append(first, len(owner)))
             runs["doc"], runs["text"] = ids[owner[first]].T
@@ -258,7 +275,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                 names=["group", "runs", "hashes", "known"])
 
     def exact(table: pa.Table) -> pa.Table:
-        """Spans of windows that two tasks sent, and those known before, by a hash of the text."""
+        """Spans of windows that two tasks sent, and those known before, by document and text."""
         runs, whole, known = (np.frombuffer(b"".join(table[name].to_pylist()), kind)
                               for name, kind in (("runs", RUN), ("hashes", np.uint64), ("known", SPAN)))
         run = np.repeat(np.arange(len(runs)), runs["windows"])
@@ -267,7 +284,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         place = runs["place"][run] + at - (np.cumsum(runs["windows"]) - runs["windows"])[run]
         ids, owner = np.unique(np.stack((runs["doc"][run], runs["text"][run]), axis=1), axis=0, return_inverse=True)
         spans = np.concatenate((known, spans_of(ids, *covered(owner.ravel(), place, window))))
-        to = spans["text"].astype(np.uint64) % np.uint64(groups)
+        to = mix(spans["text"].astype(np.uint64) ^ mix(spans["doc"].astype(np.uint64))) % np.uint64(groups)
         order = np.argsort(to, kind="stable")
         return pa.table({"group": pa.array(np.arange(groups), pa.int32()),
                          "spans": pa.array(split_by(to[order].astype(np.int64), groups, spans[order]), pa.binary())})

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -147,6 +148,26 @@ def test_repeated_passages_against_all_windows(documents, nothing):
     assert passages.remove_repeated_passages(nothing, window=20).count() == 0
 
 
+def test_a_common_phrase_is_dealt_to_many_groups(spark, monkeypatch):
+    """Made-up texts: a phrase with other words around it in each, and many copies of one text."""
+    rng = random.Random(6)
+    phrase, copied = made_up(rng, 19), made_up(rng, 40)
+    texts = [f"{made_up(rng, 12)} {phrase} {made_up(rng, 12)}" for _ in range(400)] + [copied] * 400
+    again = made_up(rng, 3) + f" {phrase} " + made_up(rng, 3)
+    texts += [f"{made_up(rng, 9)} {again} {made_up(rng, 9)}" for _ in range(2)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4).checkpoint()
+    monkeypatch.setattr(passages, "GROUP_WORDS", 1000)
+    monkeypatch.setattr(passages, "COMMON", 100, raising=False)
+    dealt, group_by = [], type(rows).groupBy
+    monkeypatch.setattr(type(rows), "groupBy", lambda self, *by: dealt.append(self) or group_by(self, *by))
+    removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeated_passages(rows, window=25).collect()}
+    assert removed == {i: 0 if i < 400 else 40 if i < 800 else 25 for i in range(len(texts))}
+    monkeypatch.undo()
+    for table, column in zip(dealt, ("hashes", "spans")):
+        sizes = [r["size"] for r in table.groupBy("group").agg(F.sum(F.length(column)).alias("size")).collect()]
+        assert len(sizes) > 20 and max(sizes) < 0.2 * sum(sizes)
+
+
 @pytest.mark.parametrize("score, label", [(toxicity.score_toxicity, "toxic"), (quality.score_quality, "quality")])
 def test_classifiers_on_held_out_texts(spark, documents, nothing, score, label):
     """Made-up texts: those of label 1 hold a made-up insult and shouting."""
