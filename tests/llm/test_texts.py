@@ -101,6 +101,18 @@ def test_packing_places_every_piece_once(documents, nothing):
     assert packing.pack(packing.cut_documents(nothing, path, 512), 512).count() == 0
 
 
+def test_packings_come_from_crossing(monkeypatch):
+    """Even where putting the longest pieces first would do."""
+    crossed, cross = [], packing.cross
+    monkeypatch.setattr(packing, "cross", lambda *a: crossed.append(cross(*a)) or crossed[-1])
+    rng = random.Random(7)
+    lengths = [rng.randrange(1, 60) for _ in range(500)]
+    found = packing.evolve(lengths, 100, [], seed=0)
+    assert any(found is child for child in crossed) and len(found) == -(-sum(lengths) // 100)
+    assert sorted(i for _, members in found for i in members) == list(range(500))
+    assert packing.evolve([5], 100, [], seed=0) == [(95, [0])]
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
