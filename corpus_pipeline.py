@@ -23,8 +23,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without toxic documents."""
-    scored = toxicity.score_toxicity(docs, docs, read(spark, folder, "labels"))
+    """Without toxic documents; labelled texts that an earlier stage took out still teach what is toxic."""
+    scored = toxicity.score_toxicity(docs, read(spark, folder, "documents"), read(spark, folder, "labels"))
     return scored.where(F.col("score") < TOXIC).select(*docs.columns)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from matchcast.llm import bpe, labelled, packing, passages, quality, sharding, simhash, tokens, toxicity
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -193,3 +194,16 @@ def test_classifiers_on_held_out_texts(spark, documents, nothing, score, label):
     odd = score(documents, texts, labels).collect()
     assert len(odd) == documents.count() and all(0 <= r["score"] <= 1 for r in odd) and odd[0]["_id"] == "x"
     assert score(nothing, nothing, labels).count() == 0
+
+
+def test_toxic_texts_taken_out_before_still_teach(spark, tmp_path):
+    """Made-up texts: the labelled toxic ones are no longer among those to clean."""
+    rng = random.Random(9)
+    rows = [(i, made_up(rng, 40) + (" YOU!! zorkface NOW!!" * 3 if i % 3 == 0 else "")) for i in range(603)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id bigint, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    left = corpus_pipeline.keep_civil(spark, texts.where("doc_id % 3 > 0 or doc_id = 600"), str(tmp_path))
+    ids = {r["doc_id"] for r in left.collect()}
+    assert 600 not in ids and len(ids) > 390
