@@ -25,6 +25,11 @@ def with_results(df: DataFrame, column: str, compute: Callable[[list], list[list
     `compute` takes the values of a batch and returns one list per new column.
     A column of the table with the name of a new one is replaced.
     """
+    return with_arrays(df, column, lambda array: compute(array.to_pylist()), added)
+
+
+def with_arrays(df: DataFrame, column: str, compute: Callable[[pa.Array], list], added: list[tuple[str, T.DataType]]) -> DataFrame:
+    """As `with_results`, but `compute` takes the Arrow array and may return Arrow arrays."""
     names = {name for name, _ in added}
     kept = [c for c in df.columns if c not in names]
     place = df.columns.index(column)
@@ -34,9 +39,9 @@ def with_results(df: DataFrame, column: str, compute: Callable[[list], list[list
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column(place).to_pylist())
+            made = compute(batch.column(place))
             arrays = [batch.column(i) for i in keep]
-            arrays += [pa.array(v, target.field(len(keep) + i).type) for i, v in enumerate(made)]
+            arrays += [v if isinstance(v, pa.Array) else pa.array(v, target.field(len(keep) + i).type) for i, v in enumerate(made)]
             yield pa.RecordBatch.from_arrays(arrays, names=target.names)
 
     return df.mapInArrow(run, fields)

@@ -7,12 +7,15 @@ digests, scores, places and ids in place of whole texts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm import bpe, forest, lattice, packing, passages, quality, sharding, simhash, toxicity
+from matchcast.llm import (bpe, forest, infill, lattice, packing, passages, quality, resampling, sharding, simhash, token_files,
+                           toxicity)
 from matchcast.llm.labelled import held_out
+from matchcast.workspace import work_path
 
 SEQUENCE_IDS = 2048
 #: Scores from which on a document counts as toxic, and as good.
@@ -87,3 +90,26 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings to every fiftieth one."""
     return forest.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of all documents rearranged to fill in their middles, and what is restored from them."""
+    documents = infill.fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    return infill.restore_middle(documents).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark by single words."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    return resampling.resample(documents, read(spark, folder, "benchmark"), percent=10, longest=1).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What the token files of all documents hold for each of them."""
+    path = work_path(spark, folder, f"tokens-{uuid.uuid4().hex}")
+    token_files.write_token_files(read(spark, folder, "documents"), path, vocabulary("word_bpe_49k.json"), SEQUENCE_IDS, end_id=1)
+    found = token_files.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return token_files.with_starts(found.checkpoint()).select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")

@@ -72,6 +72,11 @@ class WordTokenizer:
             self.known[word] = packed
         return packed
 
+    def largest_id(self) -> int:
+        if self.tokenizer is None:
+            self._load()
+        return max(self.tokenizer.get_vocab().values())
+
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of a text; none for null."""
         if self.tokenizer is None:
