@@ -23,7 +23,8 @@ def with_results(df: DataFrame, column: str, compute: Callable[[list], list[list
     """Add the columns `added`, computed from the values of one column.
 
     `compute` takes the values of a batch and returns one list per new column.
-    A column of the table with the name of a new one is replaced.
+    A column of the table with the name of a new one is replaced, be it the one
+    that `compute` reads.
     """
     return with_arrays(df, column, lambda array: compute(array.to_pylist()), added)
 

@@ -27,7 +27,7 @@ from matchcast.workspace import checkpoint_root
 BLOCK_PIECES = 4096
 ISLANDS = 3
 EPOCHS = 2
-GENERATIONS = 12
+CHILDREN = 18
 POPULATION = 6
 
 PIECES = T.ArrayType(T.StructType([
@@ -116,28 +116,24 @@ def cross(lengths: list[int], giver: list[Bin], taker: list[Bin], capacity: int,
 def evolve(lengths: list[int], capacity: int, elites: list[list[Bin]], seed: int) -> list[Bin]:
     """The best packing found by crossing `elites` and random packings.
 
-    Ends early at a child that no packing can beat, or if an elite is one.
+    Starts from two parents and keeps the best POPULATION packings. Ends early
+    at a child that no packing can beat, or if an elite is one.
     """
     rng = random.Random(seed)
     least = -(-sum(lengths) // capacity)
-    everything = range(len(lengths))
     population = [*elites]
     if elites and len(best := max(elites, key=lambda b: fitness(b, capacity))) <= least:
         return best
-    while len(population) < POPULATION:
-        noisy = sorted(everything, key=lambda i: -lengths[i] * rng.uniform(0.8, 1.2))
+    while len(population) < 2:
+        noisy = sorted(range(len(lengths)), key=lambda i: -lengths[i] * rng.uniform(0.8, 1.2))
         population.append(best_fit(lengths, noisy, capacity, []))
     scored = [(fitness(b, capacity), b) for b in population]
-    for _ in range(GENERATIONS):
-        children = []
-        for _ in range(POPULATION // 2):
-            giver, taker = (max(rng.sample(scored, 2), key=lambda s: s[0])[1] for _ in range(2))
-            child = cross(lengths, giver, taker, capacity, rng)
-            children.append((fitness(child, capacity), child))
-        best = max(children, key=lambda s: s[0])[1]
-        if len(best) <= least:
-            return best
-        scored = sorted(children + scored, key=lambda s: s[0], reverse=True)[:POPULATION]
+    for _ in range(CHILDREN):
+        giver, taker = (s[1] for s in rng.sample(scored, 2))
+        child = cross(lengths, giver, taker, capacity, rng)
+        if len(child) <= least:
+            return child
+        scored = sorted([(fitness(child, capacity), child), *scored], key=lambda s: s[0], reverse=True)[:POPULATION]
     return scored[0][1]
 
 

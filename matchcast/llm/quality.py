@@ -15,11 +15,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchcast.llm.columns import free_name, with_results
+from matchcast.llm.columns import with_results
 from matchcast.llm.labelled import training_texts
 from matchcast.llm.passages import RunHashes
 
@@ -28,6 +29,8 @@ WORDS, FORMS, WIDTH = 1 << 15, 1 << 13, 32
 PER_CLASS = 10_000
 HIDDEN, EPOCHS, BATCH = 32, 40, 256
 TOGETHER = 1 << 23
+#: The tasks' sums are first added up in so many teams.
+TEAMS = 16
 
 #: Bytes by kind: small letters (and all beyond ASCII), capitals, digits, others as they are.
 KINDS = bytes(97 if 97 <= b <= 122 or b >= 128 else 65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else b for b in range(256))
@@ -81,21 +84,25 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
                     pending, room = [], 0
         if pending:
             add()
+        team = TaskContext.get().partitionId() % TEAMS
         yield pa.RecordBatch.from_pydict({
-            "slice": np.arange(slices), "sums": [part.astype("<f4").tobytes() for part in np.split(total, slices)]})
+            "slice": np.arange(slices) * TEAMS + team, "sums": [part.astype("<f4").tobytes() for part in np.split(total, slices)]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1)))
         for number, group in groupby(rows, key=lambda row: row[0]):
             total = np.zeros(size // slices)
             for _, packed in group:
-                total += np.frombuffer(packed, "<f4")
+                total += np.frombuffer(packed.as_buffer(), "<f4")
             yield pa.RecordBatch.from_pydict({"slice": [number], "sums": [total.astype("<f4").tobytes()]})
 
     schema = "slice bigint, sums binary"
     vectors = np.zeros((slices, size // slices), np.float32)
-    for row in (texts.mapInArrow(count, schema).repartition("slice").sortWithinPartitions("slice")
-                .mapInArrow(merge, schema).collect()):
+    # Each slice is merged within teams of tasks first, so that no task meets the sums of all others.
+    teams = texts.mapInArrow(count, schema).repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, schema)
+    merged = (teams.withColumn("slice", F.floor(F.col("slice") / TEAMS)).repartition("slice").sortWithinPartitions("slice")
+              .mapInArrow(merge, schema))
+    for row in merged.collect():
         vectors[row["slice"]] = np.frombuffer(row["sums"], "<f4")
     vectors = vectors.reshape(-1, WIDTH)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
@@ -184,5 +191,4 @@ def score_quality(df: DataFrame, documents: DataFrame, labels: DataFrame, text:
         found = [pooled(vectors.value, ids, t) for t in texts]
         return [model.value.score(np.stack(found)).tolist() if found else []]
 
-    copy = free_name(df, "_scored")
-    return with_results(df.withColumn(copy, F.col(text)), copy, score, [("score", T.DoubleType())]).drop(copy)
+    return with_results(df, text, score, [("score", T.DoubleType())])

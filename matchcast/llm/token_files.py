@@ -1,8 +1,8 @@
 """Token ids in files that training reads at random without copying.
 
 Each file is an Arrow stream. Its batches hold sequences of equal length as
-fixed-size lists, with a mask that is 0 where a file's last sequence is filled
-up, so any sequence is a view into the mapped file. Documents follow one
+fixed-size lists, with a mask that is false where a file's last sequence is
+filled up, so any sequence is a view into the mapped file. Documents follow one
 another in the order of their keys and run on from sequence to sequence; a
 third column tells which of them end in each sequence, and where.
 """
@@ -31,7 +31,7 @@ MARKER = b"\xff\xff\xff\xff"
 
 def file_schema(length: int, kind: np.dtype, key: pa.DataType, part: int) -> pa.Schema:
     ended = pa.struct([("key", key), ("end", pa.int32())])
-    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), length)),
+    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length)),
                       ("documents", pa.list_(ended))], metadata={"part": str(part)})
 
 
@@ -62,8 +62,7 @@ class Cutter:
 
     def _batches(self, sequences: int) -> Iterator[pa.RecordBatch]:
         ids = np.concatenate(self.ids)
-        mask = np.ones(sequences * self.length, np.uint8)
-        mask[len(ids):] = 0
+        mask = np.arange(sequences * self.length) < len(ids)
         rest = ids[len(mask):]
         ids = np.concatenate((ids, np.zeros(max(0, len(mask) - len(ids)), self.kind)))
         ends = np.array(self.ends) - self.written * self.length
@@ -137,11 +136,12 @@ class TokenFile:
     def __len__(self) -> int:
         return sum(map(len, self.batches))
 
-    def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         if not 0 <= number < len(self):
             raise IndexError(number)
         batch, row = divmod(number, len(self.batches[0]))
-        return tuple(self.batches[batch].column(c).values[row * self.length:(row + 1) * self.length].to_numpy() for c in (0, 1))
+        ids, mask = (self.batches[batch].column(c).values.slice(row * self.length, self.length) for c in (0, 1))
+        return ids.to_numpy(), mask
 
     def documents(self) -> Iterator[tuple[object, int, np.ndarray]]:
         """Key, place of the first id in the file, and ids of every document."""

@@ -43,28 +43,29 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
         spec = json.loads(self.definition)
         steps = [s["type"] for s in spec["normalizer"]["normalizers"]]
         splits = [s["type"] for s in spec["pre_tokenizer"]["pretokenizers"]]
-        if steps != ["NFC", "Replace", "Lowercase"] or splits != ["Split", "ByteLevel"]:
-            raise ValueError("the vocabulary prepares its texts in another way")
         self.special = [t["content"] for t in spec["added_tokens"]]
+        if (steps != ["NFC", "Replace", "Lowercase"] or splits != ["Split", "ByteLevel"] or any(t.isalpha() for t in self.special)):
+            raise ValueError("the vocabulary prepares its texts in another way")
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(pattern.replace(r"\s", SPACE)).findall
         self.spelling = {b: c for c, b in byte_characters().items()}
 
     def _encode_word(self, word: str) -> bytes:
-        plain = word.isascii() or (is_normalized("NFC", word) and "\u03a3" not in word)
-        if not plain or any(t in word for t in self.special):
+        ascii_only = word.isascii()
+        plain = ascii_only or (is_normalized("NFC", word) and "\u03a3" not in word)
+        if not plain or not word.isalpha() and any(t in word for t in self.special):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         else:
-            ids = []
-            for piece in self.split(word.lower()):
-                if not (piece.isascii() and piece.isprintable()):
+            low, ids = word.lower(), []
+            for piece in (low,) if low.isalpha() else self.split(low):  # letters alone are one piece
+                if not (ascii_only and piece.isprintable()):
                     piece = piece.encode().decode("latin-1").translate(self.spelling)
-                ids += [t.id for t in self.model.tokenize(piece)]
+                ids += [t.id for t in self.tokenize(piece)]
         packed = pack(f"<{len(ids)}I", *ids)
         if len(self.known) >= MEMO:
             self.known.clear()

@@ -9,15 +9,16 @@ of an n-gram matters, so one insult tells as much in a long text as in a short o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchcast.llm.columns import free_name, with_results
+from matchcast.llm.columns import with_results
 from matchcast.llm.labelled import training_texts
+from matchcast.workspace import checkpoint_root
 
 LENGTHS = (4, 5, 6)
 #: N-grams are told apart by a hash of so many bits.
@@ -28,6 +29,8 @@ PER_CLASS = 4000
 TELLING = 3.5
 PENALTY = 1e-5
 STEPS = 300
+#: Tasks that hold the labelled texts while fitting, and slices of n-grams that are merged apart.
+FIT_TASKS, SLICES = 8, 16
 
 
 def ngrams(text: str | None) -> np.ndarray:
@@ -45,64 +48,112 @@ def ngrams(text: str | None) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
-def fit_weights(texts: list[str | None], labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """A weight for each n-gram hash, and the intercept."""
-    counts = np.zeros((2, 1 << BITS), np.float32)
-    for text, y in zip(texts, labels):
-        counts[y, np.unique(ngrams(text))] += 1
+def class_counts(training: DataFrame) -> DataFrame:
+    """How many toxic and clean texts hold each n-gram: rows (`slice`, `at`, `clean`, `toxic`) of packed numbers.
+
+    Tasks send the n-grams they met, slice by slice, and each slice is merged in one task.
+    """
+    size = (1 << BITS) // SLICES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 1 << BITS), np.uint16)
+        for batch in batches:
+            for text, y in zip(*(c.to_pylist() for c in batch.columns)):
+                counts[y, np.unique(ngrams(text))] += 1
+        yield from packed(range(SLICES), counts.reshape(2, SLICES, size).swapaxes(0, 1))
+
+    def packed(numbers, slices) -> Iterator[pa.RecordBatch]:
+        for number, counts in zip(numbers, slices):
+            at = np.flatnonzero(counts.any(axis=0))
+            yield pa.RecordBatch.from_pydict({"slice": [number], "at": [at.astype("<i4").tobytes()],
+                                              "clean": [counts[0, at].astype("<u2").tobytes()], "toxic": [counts[1, at].astype("<u2").tobytes()]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), *batch.columns[1:]))
+        for number, group in groupby(rows, key=lambda row: row[0]):
+            total = np.zeros((2, size), np.uint16)
+            for _, at, *counts in group:
+                places = np.frombuffer(at.as_buffer(), "<i4")
+                for y in (0, 1):
+                    total[y, places] += np.frombuffer(counts[y].as_buffer(), "<u2")
+            yield from packed([number], [total])
+
+    schema = "slice bigint, at binary, clean binary, toxic binary"
+    return training.mapInArrow(count, schema).repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, schema)
+
+
+def telling_ngrams(counts: DataFrame, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams whose shares in the two classes lie far apart, in order, and the log ratio of these shares."""
+    found = [(np.zeros(0, np.int64), np.zeros(0))]
+    for row in counts.toLocalIterator():
+        at = np.frombuffer(row["at"], "<i4").astype(np.int64) + row["slice"] * ((1 << BITS) // SLICES)
+        held = np.stack([np.frombuffer(row[y], "<u2") for y in ("clean", "toxic")]).astype(float)
+        common = (held.sum(axis=0) + 1) / (sizes.sum() + 2)
+        errors = np.sqrt(common * (1 - common) * (1 / sizes).sum())
+        far = np.abs(held[1] / sizes[1] - held[0] / sizes[0]) > TELLING * errors
+        shares = (held[:, far] + 1) / (sizes[:, None] + 2)
+        found.append((at[far], np.log(shares[1] / shares[0])))
+    at, ratios = map(np.concatenate, zip(*found))
+    order = np.argsort(at)
+    return at[order], ratios[order]
+
+
+def weigh(held: list[np.ndarray], labels: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression over which features each document holds, scaled; the weights and the intercept."""
     sizes = np.bincount(labels, minlength=2)
-    shares = (counts + 1) / (sizes[:, None] + 2)
-    ratios = np.log(shares[1] / shares[0])
-    common = (counts.sum(axis=0) + 1) / (sizes.sum() + 2)
-    errors = np.sqrt(common * (1 - common) * (1 / sizes).sum())
-    chosen = np.flatnonzero(np.abs(counts[1] / sizes[1] - counts[0] / sizes[0]) > TELLING * errors)
-    place = np.full(1 << BITS, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-
-    held = [f[f >= 0] for f in (place[np.unique(ngrams(text))] for text in texts)]
-    rows, columns = np.repeat(np.arange(len(held)), [len(f) for f in held]), np.concatenate(held)
-    scale = ratios[chosen]
+    columns = np.concatenate(held).astype(np.int32)
+    rows = np.repeat(np.arange(len(held), dtype=np.int32), [len(f) for f in held])
     values = scale[columns]
     # Each document's features are few or many; their total scale sets the step.
-    largest = np.bincount(rows, values ** 2, len(texts)).max(initial=1)
+    largest = np.bincount(rows, values ** 2, len(held)).max(initial=1)
     importance = len(labels) / (2 * sizes[labels])
-    weights, speed, bias, bias_speed = np.zeros(len(chosen)), np.zeros(len(chosen)), 0.0, 0.0
+    weights, speed, bias, bias_speed = np.zeros(len(scale)), np.zeros(len(scale)), 0.0, 0.0
     for _ in range(STEPS):
         ahead = weights + 0.9 * speed
-        margin = np.bincount(rows, values * ahead[columns], len(texts)) + bias + 0.9 * bias_speed
+        margin = np.bincount(rows, (scale * ahead)[columns], len(held)) + bias + 0.9 * bias_speed
         error = importance * (1 / (1 + np.exp(-np.clip(margin, -40, 40))) - labels)
-        slope = np.bincount(columns, values * error[rows], len(chosen)) / len(texts) + PENALTY * ahead
+        slope = scale * np.bincount(columns, error[rows], len(scale)) / len(held) + PENALTY * ahead
         speed = 0.9 * speed - 20 / largest * slope
         bias_speed = 0.9 * bias_speed - 0.5 * error.mean()
         weights, bias = weights + speed, bias + bias_speed
-    table = np.zeros(1 << BITS, np.float32)
-    table[chosen] = weights * scale
-    return table, float(bias)
+    return weights * scale, float(bias)
 
 
 def fit(training: DataFrame) -> tuple[np.ndarray, float]:
-    """Fit on rows (`text`, `y`), a bounded sample, in one task.
+    """A weight for each n-gram hash, and the intercept, from rows (`text`, `y`), a bounded sample.
 
-    Without rows of both classes all weights are zero, and the intercept gives
-    the share of toxic rows (0 without any).
+    Texts stay spread out; only the telling n-grams of each reach the one task
+    that fits. Without rows of both classes all weights are zero, and the
+    intercept gives the share of toxic rows (0 without any).
     """
+    checkpoint_root(training.sparkSession)
+    training = training.repartition(FIT_TASKS).checkpoint()
+    table = np.zeros(1 << BITS, np.float32)
+    by_class = {row["y"]: row["count"] for row in training.groupBy("y").count().collect()}
+    if len(by_class) < 2:
+        return table, 40.0 if 1 in by_class else -40.0
+    at, scale = telling_ngrams(class_counts(training), np.array([by_class[0], by_class[1]]))
+    if not len(at):
+        return table, float(np.log(by_class[1] / by_class[0]))
+
+    def hold(texts: list) -> list[list]:
+        place = np.full(1 << BITS, -1, np.int32)
+        place[at] = np.arange(len(at))
+        found = (place[np.unique(ngrams(text))] for text in texts)
+        return [[f[f >= 0].tobytes() for f in found]]
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [batch for batch in batches]
-        texts = [t for batch in table for t in batch.column(0).to_pylist()]
-        labels = np.array([y for batch in table for y in batch.column(1).to_pylist()], np.int64)
-        if len(set(labels.tolist())) < 2:
-            return
-        weights, bias = fit_weights(texts, labels)
-        used = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_pydict({"at": [used.astype("<i4").tobytes()], "weight": [weights[used].tobytes()], "bias": [bias]})
-
-    weights = np.zeros(1 << BITS, np.float32)
-    rows = training.repartition(1).mapInArrow(train, "at binary, weight binary, bias double").collect()
-    if not rows:
-        only = training.agg(F.max("y")).first()[0]
-        return weights, 40.0 if only == 1 else -40.0
-    weights[np.frombuffer(rows[0]["at"], "<i4")] = np.frombuffer(rows[0]["weight"], np.float32)
-    return weights, rows[0]["bias"]
+        labels, held = [], []
+        for batch in batches:
+            labels += batch.column(0).to_pylist()
+            held += [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(1)]
+        weights, bias = weigh(held, np.array(labels, np.int64), scale)
+        yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
+
+    held = with_results(training, "text", hold, [("held", T.BinaryType())]).select("y", "held")
+    row = held.repartition(1).mapInArrow(train, "weights binary, bias double").first()
+    table[at] = np.frombuffer(row["weights"])
+    return table, row["bias"]
 
 
 def score_toxicity(df: DataFrame, documents: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
@@ -124,5 +175,4 @@ def score_toxicity(df: DataFrame, documents: DataFrame, labels: DataFrame, text:
             scores.append(1 / (1 + np.exp(-np.clip(bias + float(table[found].sum()), -40, 40))))
         return [scores]
 
-    copy = free_name(df, "_scored")
-    return with_results(df.withColumn(copy, F.col(text)), copy, score, [("score", T.DoubleType())]).drop(copy)
+    return with_results(df, text, score, [("score", T.DoubleType())])

@@ -149,8 +149,9 @@ def test_token_files_hold_every_document(spark, documents, rows, length, file_by
         for k in range(len(file)):
             sequence, mask = file[k]
             assert len(sequence) == len(mask) == length and not sequence.flags.owndata
-            assert k + 1 == len(file) or mask.all()
-            ids += sequence[mask == 1].tolist()
+            real = mask.to_numpy(zero_copy_only=False)
+            assert k + 1 == len(file) or real.all()
+            ids += sequence[real].tolist()
         with pytest.raises(IndexError):
             file[len(file)]
     assert ids == [i for r in expected for i in r[3]]
