@@ -1,11 +1,16 @@
 """Linear and logistic regression from distributed sufficient statistics.
 
-Each pass over the data is one Spark job: every task turns its partition into
-per-model partial sums (gradient and Hessian terms, or cross-products) with
-one dense matrix product per model in NumPy, and Spark adds the partials up
-per model. Only p x p matrices per model reach the driver, where a tiny dense
-solve produces the next iterate. Many models (the cross-validation folds and
-the final fit, or one model per backtest period) share each pass.
+Rows hold their numeric values in `features`, and may hold the places of
+indicators that are 1 in `hot` (-1 for none), counted from the last numeric one
+on. Each pass over the data is one Spark job: every task turns its partition
+into partial sums per model with NumPy, and Spark adds them up. Many models (the
+cross-validation folds and the final fit, or one model per backtest period)
+share each pass.
+
+Up to DENSE features, one pass sums whole Hessians or cross-products (at most
+2 MB for each model), and a small dense solve gives the next iterate. Beyond, as
+with thousands of teams, `matchcast.operators.sparse_fits` solves the same
+problems from products of the Hessian with vectors.
 
 Rows name the models they train in an array<int> `membership` column, so
 fold and period schemes are plain column expressions. Features are centred
@@ -27,6 +32,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -34,6 +40,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchcast.operators import sparse_fits
+
 # Task-side functions travel with the job, so executors need not have this
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,6 +50,12 @@ _STATS_SCHEMA = T.StructType([T.StructField("_models", T.ArrayType(T.IntegerType
                               T.StructField("_stats", T.ArrayType(T.DoubleType()))])
 
 
+#: Most features, numeric and indicators, for which whole matrices are summed.
+DENSE = 512
+#: Newton steps below this, relative to the coefficients, end a fit once they no longer shrink.
+SMALL_STEP = 1e-6
+
+
 @dataclass
 class Fit:
     coef: np.ndarray
@@ -50,31 +64,41 @@ class Fit:
     iterations: int = 1
 
 
-def _lit_array(v: np.ndarray) -> Column:
-    return F.array(*[F.lit(float(x)) for x in v])
-
-
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
 def _feature_mean(data: DataFrame, p: int) -> np.ndarray:
-    """Mean feature vector (one pass); zeros without rows."""
+    """Mean of the numeric features (one pass), zeros without rows and for indicators."""
     s = Summarizer.metrics("mean", "count").summary(array_to_vector("features")).alias("s")
     row = data.select(s).first()
-    if row is None or row["s"] is None or row["s"]["count"] == 0:
-        return np.zeros(p)
-    return row["s"]["mean"].toArray()
+    mean = np.zeros(p)
+    if row is not None and row["s"] is not None and row["s"]["count"]:
+        found = row["s"]["mean"].toArray()
+        mean[:len(found)] = found
+    return mean
 
 
 def _batches(it: Iterator[pd.DataFrame], p: int, shift: np.ndarray):
     for pdf in it:
         if len(pdf) == 0:
             continue
-        x = np.vstack(pdf["features"].to_numpy()).reshape(len(pdf), p) - shift
+        x = np.vstack(pdf["features"].to_numpy())
+        if x.shape[1] < p:
+            hot = np.vstack(pdf["hot"].to_numpy())
+            rows, groups = np.nonzero(hot >= 0)
+            wide = np.zeros((len(x), p))
+            wide[:, :x.shape[1]] = x
+            wide[rows, x.shape[1] + hot[rows, groups]] = 1
+            x = wide
         y = pdf["label"].to_numpy(dtype=float)
         members = pdf["membership"].to_numpy()
-        yield x, y, members
+        yield x - shift, y, members
+
+
+def _columns(data: DataFrame) -> list[str]:
+    """What a fit reads."""
+    return [c for c in ("features", "hot", "label", "membership") if c in data.columns]
 
 
 def _model_masks(members, ids) -> dict[int, np.ndarray]:
@@ -95,7 +119,7 @@ def _model_masks(members, ids) -> dict[int, np.ndarray]:
 
 def _sum_partials(data: DataFrame, fn) -> dict[int, np.ndarray]:
     """Sum what `fn` finds per set of models, and add each sum to its models."""
-    partial = data.select("features", "label", "membership").mapInPandas(fn, _STATS_SCHEMA)
+    partial = data.select(*_columns(data)).mapInPandas(fn, _STATS_SCHEMA)
     agg = partial.groupBy("_models").agg(Summarizer.sum(array_to_vector("_stats")).alias("s"))
     sums: dict[int, np.ndarray] = {}
     for row in agg.collect():
@@ -111,14 +135,16 @@ def _partials(acc: dict[tuple[int, ...], np.ndarray]) -> pd.DataFrame:
 
 def fit_least_squares(data: DataFrame, p: int, membership: Column) -> dict[int, Fit]:
     """Fit one least-squares model per id in `membership` (array<int>: the
-    models a row trains). `data` carries `features` array<double> of length
-    p and `label` double, neither NULL.
+    models a row trains). `data` carries `features`, `label` and perhaps `hot`,
+    none NULL; p counts the numeric features and all indicators.
 
     Rows that train the same models are multiplied once for all of them: with
     ten folds and a model of all rows, each row counts once instead of ten times.
     """
-    shift = _feature_mean(data, p)
     data = data.withColumn("membership", membership)
+    if p > DENSE:
+        return sparse_fits.fit(data.select(*_columns(data)), p, logistic=False)
+    shift = _feature_mean(data, p)
 
     def stats(it):
         acc: dict[tuple[int, ...], np.ndarray] = {}
@@ -182,8 +208,11 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
     squared norm of the coefficients; the intercept is not penalised.
     Labels are 0/1. All models advance together, one pass per Newton step.
     """
+    data = data.withColumn("membership", membership)
+    if p > DENSE:
+        return sparse_fits.fit(data.select(*_columns(data)), p, logistic=True)
     shift = _feature_mean(data, p)
-    data = data.withColumn("membership", membership).select("features", "label", "membership").persist()
+    data = data.select(*_columns(data)).persist()
     try:
         state: dict[int, dict] = {}
         first = True
@@ -248,7 +277,7 @@ def _newton_update(st: dict, s: np.ndarray, p: int, tol: float) -> None:
     acc = st["acc"]
     if acc is not None and obj > acc["obj"] + 1e-12 * max(1.0, abs(acc["obj"])):
         st["t"] /= 2.0
-        if st["t"] < 1e-10:
+        if st["t"] < 1e-10 or acc["size"] < SMALL_STEP:
             st["done"] = True
             st["w"] = acc["w"]
             return
@@ -258,33 +287,44 @@ def _newton_update(st: dict, s: np.ndarray, p: int, tol: float) -> None:
     h[:p, :p] += np.eye(p)
     d = np.sqrt(np.diag(h))
     step = np.linalg.solve(h / np.outer(d, d), g / d) / d
-    st["acc"] = {"w": w.copy(), "obj": obj, "step": step}
+    size = np.max(np.abs(step)) / (1.0 + np.max(np.abs(w)))
+    # With many rows rounding alone keeps steps above any fixed limit: what no longer shrinks is as good as it gets.
+    settled = acc is not None and size < SMALL_STEP and size > 0.1 * acc["size"]
+    st["acc"] = {"w": w.copy(), "obj": obj, "step": step, "size": size}
     st["t"] = 1.0
-    if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(w))):
+    if size <= tol or settled:
         st["done"] = True
         return
     st["w"] = w - step
 
 
+def _margin(coef: str, levels: str, intercept: str, hot: bool) -> Column:
+    """The linear predictor of a row from its model's coefficients."""
+    z = _dot(F.col("features"), F.col(coef)) + F.col(intercept)
+    if hot:
+        z += F.aggregate("hot", F.lit(0.0), lambda total, k: total + F.when(k >= 0, F.get(levels, k)).otherwise(0.0))
+    return z
+
+
 def score(df: DataFrame, fit: Fit, logistic: bool, out: str) -> DataFrame:
     """Add `out`: the model's output for `features` (NULL when NULL)."""
-    z = _dot(F.col("features"), _lit_array(fit.coef)) + F.lit(fit.intercept)
-    value = F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) if logistic else z
-    return df.withColumn(out, F.when(F.col("features").isNotNull(), value))
+    return score_by_model(df.withColumn("_only", F.lit(0)), {0: fit}, "_only", logistic, out).drop("_only")
 
 
 def score_by_model(df: DataFrame, fits: dict[int, Fit], model_col: str, logistic: bool,
                    out: str) -> DataFrame:
-    """Score each row with the model named in `model_col` (a small table of
-    coefficients, one row per model, is broadcast to the rows)."""
-    spark = df.sparkSession
-    table = spark.createDataFrame(
-        [(int(m), [float(v) for v in f.coef], float(f.intercept)) for m, f in fits.items()],
-        T.StructType([T.StructField("_m", T.IntegerType()),
-                      T.StructField("_c", T.ArrayType(T.DoubleType())),
-                      T.StructField("_i", T.DoubleType())]))
-    j = df.join(F.broadcast(table), df[model_col] == F.col("_m"), "left")
-    z = _dot(F.col("features"), F.col("_c")) + F.col("_i")
+    """Score each row with the model named in `model_col`, by a join with the
+    models' coefficients (one row per model)."""
+    hot = "hot" in df.columns
+    table = pa.table({
+        "_m": pa.array(fits, pa.int32()), "_c": pa.array([f.coef.tolist() for f in fits.values()], pa.list_(pa.float64())),
+        "_i": pa.array([float(f.intercept) for f in fits.values()], pa.float64())})
+    j = df.join(df.sparkSession.createDataFrame(table), df[model_col] == F.col("_m"), "left")
+    if hot:
+        n = F.size("features")
+        j = j.withColumns({"_h": F.when(n >= 0, F.slice("_c", n + 1, F.greatest(F.size("_c") - n, F.lit(0)))),
+                           "_c": F.when(n >= 0, F.slice("_c", 1, n))})
+    z = _margin("_c", "_h", "_i", hot)
     value = F.lit(1.0) / (F.lit(1.0) + F.exp(-z)) if logistic else z
     return j.withColumn(out, F.when(F.col("features").isNotNull() & F.col("_c").isNotNull(), value)) \
-            .drop("_m", "_c", "_i")
+            .drop("_m", "_c", "_h", "_i")

@@ -1,7 +1,7 @@
 """Model design and fold assignment.
 
-Feature vectors are assembled with built-in expressions (no Python UDF):
-numeric columns plus one 0/1 indicator per kept category level. Folds are
+Features are assembled with built-in expressions (no Python UDF): an array of
+the numeric columns, and the places of the indicators that are 1. Folds are
 plain column expressions, so fold membership travels with each row into the
 fitting passes (`matchcast.operators.glm`).
 """
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,22 +37,35 @@ class ModelSpec:
         return names
 
 
-def feature_array(spec: ModelSpec) -> Column:
-    """The feature values as array<double>; NULL when a numeric one is NULL.
-    Indicators are 1.0 when the id equals the level, else 0.0 (NULL ids and
-    unseen ids give all zeros)."""
-    values = [F.col(c).cast("double") for c in spec.numeric]
-    for id_col, _, levels in spec.indicators:
-        values += [F.when(F.col(id_col) == F.lit(lvl), F.lit(1.0)).otherwise(F.lit(0.0))
-                   for lvl in levels]
-    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.numeric])
-    return F.when(complete, F.array(*values))
-
-
 def with_design(df: DataFrame, spec: ModelSpec) -> DataFrame:
-    """Add `features` (array<double>) and `label` (double) for `spec`."""
-    return df.withColumns({"features": feature_array(spec),
-                           "label": F.col(spec.label).cast("double")})
+    """Add `features`, `hot` and `label` for `spec`.
+
+    `features` holds the numeric values, NULL when one of them is NULL. `hot`
+    holds the place of each indicator column's 1 among all kept levels, -1 for
+    NULL ids and those without a level. Places come from a joined dictionary,
+    so neither rows nor plan grow with the number of levels.
+    """
+    spark, places, start = df.sparkSession, [], 0
+    for k, (id_col, _, levels) in enumerate(spec.indicators):
+        place, level = f"_place{k}", f"_level{k}"
+        table = pa.table({level: pa.array(levels, pa.string()), place: pa.array(range(start, start + len(levels)), pa.int32())})
+        df = df.join(spark.createDataFrame(table), F.col(id_col) == F.col(level), "left").drop(level)
+        places.append(place)
+        start += len(levels)
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.numeric])
+    return df.withColumns({
+        "features": F.when(complete, F.array(*[F.col(c).cast("double") for c in spec.numeric])),
+        "hot": F.array(*[F.coalesce(place, F.lit(-1)) for place in places]).cast("array<int>"),
+        "label": F.col(spec.label).cast("double")}).drop(*places)
+
+
+def dense_features(spec: ModelSpec) -> Column:
+    """The numeric values and a 0 or 1 for every kept level, in one array."""
+    levels = sum(len(levels) for _, _, levels in spec.indicators)
+    if not levels:
+        return F.col("features")
+    ones = F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), lambda k: F.array_contains("hot", k).cast("double"))
+    return F.concat("features", ones)
 
 
 def hashed_fold(parts: Sequence[Column], seed: int, k: int) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matchcast import presets
 from matchcast.operators import glm
-from matchcast.operators.models import (ModelSpec, fold_from_position, hashed_fold,
+from matchcast.operators.models import (ModelSpec, dense_features, fold_from_position, hashed_fold,
                                         stratified_fold_bounds, with_design)
 from matchcast.operators.ranking import positions_within
 from matchcast.plans.base import plan
@@ -140,7 +140,8 @@ def model_design_matrix(t: Tables, holdout: str | None = None) -> DataFrame:
         for role, rows in (("train", training_rows(t, name, key)), ("score", scoring_rows(t, name, key))):
             label = F.col("label") if role == "train" else F.lit(None).cast("double")
             parts.append(rows.select(F.lit(name).alias("model"), *GAME_KEY, F.lit(role).alias("role"),
-                                     label.alias("label"), "features"))
+                                     label.alias("label"),
+                                     dense_features(model_spec(t, name)).alias("features")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchcast import presets
 from matchcast.functions.columns import nan_to_null
+from matchcast.operators.grouped import earlier_means, grouped_transform
 from matchcast.operators.relational import attach_sides, drop_copies, pair_deltas
 from matchcast.operators.series import (dynamic_span_mean, forecast_horizon as _horizon, lag_value,
                                         period_code)
@@ -144,6 +145,27 @@ def top_form_teams_next_week(t: Tables, k: int = 5) -> DataFrame:
                     F.col("ewma_dynamic_window").alias("value"))
 
 
+def rushing_and_passing(t: Tables, columns: list[str]) -> DataFrame:
+    """Rushing and passing plays of a known offence, each once, with NaN efficiency made NULL."""
+    p = clean_plays(t, ["posteam", "rush_attempt", "pass_attempt", "epa", *columns])
+    own = F.col("posteam").isNotNull() & ((F.col("rush_attempt") == 1) | (F.col("pass_attempt") == 1))
+    return p.filter(own).withColumn("epa", nan_to_null("epa"))
+
+
+@plan
+def play_form(t: Tables) -> DataFrame:
+    """Each offence's form before every play: an exponentially weighted mean
+    of the efficiency of all its earlier plays, across seasons. The span is
+    the week number (floored at 10), as in the weekly series."""
+    plays = rushing_and_passing(t, ["season", "week", "game_date", "game_id", "game_seconds_remaining"])
+    plays = plays.withColumn("span", F.greatest(F.col("week"), F.lit(presets.SPAN_FLOOR)))
+    spans = [r[0] for r in t.plays.select(F.greatest(F.col("week"), F.lit(presets.SPAN_FLOOR))).distinct().collect()]
+    order = ["season", "week", "game_date", "game_id", F.col("game_seconds_remaining").desc(), "play_id"]
+    done = grouped_transform(plays, ["posteam"], order, earlier_means(spans or [presets.SPAN_FLOOR], "epa", "span"),
+                             "position bigint, value double")
+    return done.select("posteam", "play_id", "position", "value")
+
+
 FORM_SIDE_COLUMNS = [f"{c}_{side}" for side in ("home", "away") for c in FORM_COLUMNS]
 FORM_DELTAS = [d for _, _, d in presets.FORM_PAIRS]
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from matchcast import presets
+from matchcast.operators.models import dense_features, with_design
 from matchcast.plans import forecast
 from matchcast.sources.tables import Tables
 from tests.conftest import folder
@@ -33,9 +34,8 @@ def test_backtest_period_matches_a_direct_fit(spark):
     assert len(back)
     period = back["season_week"].value_counts().index[0]
     spec = forecast.model_spec(t, "spread")
-    from matchcast.operators.models import with_design
     d = with_design(forecast.feature_table(t), spec).select(
-        "schedule_date", "team_home_id", "team_away_id", "season_week", "features", "label").toPandas()
+        "schedule_date", "team_home_id", "team_away_id", "season_week", dense_features(spec).alias("features"), "label").toPandas()
     start = d.loc[d.season_week == period, "schedule_date"].min()
     train = d[(d.schedule_date < start) & d.features.notna() & d.label.notna()]
     x = np.vstack(train.features.to_numpy())

@@ -2,14 +2,17 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchcast.operators import glm
-from matchcast.operators.models import (fold_from_position, hashed_fold, stratified_fold_bounds)
+from matchcast.operators.models import (ModelSpec, dense_features, fold_from_position, hashed_fold, stratified_fold_bounds,
+                                        with_design)
 from matchcast.operators.ranking import positions_within
 
 
@@ -127,13 +130,103 @@ def test_positions_within_match_a_window(spark, fn):
 
 
 def test_indicators_are_zero_for_null_and_unseen_ids(spark):
-    from matchcast.operators.models import ModelSpec, feature_array
-    spec = ModelSpec("m", "y", ("x",), (("home", "home", ("B", "C")),))
-    df = spark.createDataFrame([(1.0, "A"), (2.0, "B"), (3.0, "C"), (4.0, None), (5.0, "Z"), (None, "B")],
-                               "x double, home string")
-    got = [r[0] for r in df.select(feature_array(spec)).collect()]
-    assert got == [[1.0, 0.0, 0.0], [2.0, 1.0, 0.0], [3.0, 0.0, 1.0], [4.0, 0.0, 0.0], [5.0, 0.0, 0.0], None]
-    assert spec.feature_names == ["x", "home_B", "home_C"]
+    spec = ModelSpec("m", "y", ("x",), (("home", "home", ("B", "C")), ("away", "away", ("A", "C"))))
+    rows = [(1.0, "A", "C"), (2.0, "B", None), (3.0, "C", "C"), (4.0, None, "A"), (5.0, "Z", "Z"), (None, "B", "A")]
+    df = with_design(spark.createDataFrame(rows, "x double, home string, away string").withColumn("y", F.lit(1)), spec)
+    got = {r[0]: r[1] for r in df.select("x", dense_features(spec)).collect()}
+    assert got == {1.0: [1, 0, 0, 0, 1], 2.0: [2, 1, 0, 0, 0], 3.0: [3, 0, 1, 0, 1], 4.0: [4, 0, 0, 1, 0], 5.0: [5, 0, 0, 0, 0], None: None}
+    assert spec.feature_names == ["x", "home_B", "home_C", "away_A", "away_C"]
+
+
+def test_the_plan_does_not_grow_with_the_levels(spark):
+    """Neither the design nor the scores may spell out every team."""
+    def length(n):
+        levels = tuple(f"T{k:05}" for k in range(n))
+        spec = ModelSpec("m", "y", ("x",), (("home", "home", levels),))
+        df = with_design(spark.createDataFrame([(1.0, "T00001", 1)], "x double, home string, y int"), spec)
+        fit = glm.Fit(np.ones(1 + n), 0.5, 1)
+        scored = glm.score(df, fit, False, "out")
+        assert scored.first()["out"] == 2.5
+        return re.sub(r"[#_]\d+", "", scored._jdf.queryExecution().analyzed().toString())
+    assert length(3000) == length(30)
+
+
+def _games(n, teams, seed, label):
+    """Made-up games: two strengths, their exact difference, a rest column, and home and away teams."""
+    rng = np.random.default_rng(seed)
+    strength = rng.normal(1500, 100, teams)
+    home, away = rng.integers(0, teams, n), rng.integers(0, teams, n)
+    home[:n // 5] = 0  # one team plays far more than others
+    h, a = strength[home] + rng.normal(0, 30, n), strength[away] + rng.normal(0, 30, n)
+    x = np.column_stack((h, a, h - a, rng.integers(4, 15, n)))
+    z = 0.006 * (h - a) + 0.05 * (x[:, 3] - 9) + rng.normal(0, 0.3, teams)[home]
+    y = (rng.random(n) < 1 / (1 + np.exp(-z))).astype(float) if label == "win" else 4 * z + rng.normal(0, 1, n)
+    return x, home - 1, np.where(away > 0, away + teams - 2, -1), y
+
+
+def _game_frame(spark, x, home, away, y):
+    table = pa.table({"features": pa.array(list(x)), "hot": pa.array(np.column_stack((home, away)).astype(np.int32).tolist(), pa.list_(pa.int32())),
+                      "label": y, "i": np.arange(len(y))})
+    return spark.createDataFrame(table)
+
+
+def _wide(x, home, away, teams):
+    wide = np.zeros((len(x), x.shape[1] + 2 * (teams - 1)))
+    wide[:, :x.shape[1]] = x
+    for places in (home, away):
+        rows = np.flatnonzero(places >= 0)
+        wide[rows, x.shape[1] + places[rows]] = 1
+    return wide
+
+
+#: Every row trains model 7; all but every third train model 2.
+MEMBERSHIP = "if(i % 3 > 0, array(2, 7), array(7))"
+
+
+@pytest.mark.parametrize("dense", [0, 10_000])
+def test_both_ways_to_fit_give_the_same_models(spark, monkeypatch, dense):
+    monkeypatch.setattr(glm, "DENSE", dense)
+    teams, n = 40, 3000
+    for label, fitter in (("win", glm.fit_logistic), ("spread", glm.fit_least_squares)):
+        x, home, away, y = _games(n, teams, 5, label)
+        wide = _wide(x, home, away, teams)
+        df = _game_frame(spark, x, home, away, y)
+        fits = fitter(df, wide.shape[1], F.expr(MEMBERSHIP))
+        assert fits.keys() == {2, 7}
+        for model, own in ((2, np.arange(n) % 3 > 0), (7, np.ones(n, bool))):
+            centred = wide - wide[own].mean(axis=0)
+            if label == "win":
+                expected = _newton(centred[own], y[own])[:-1]
+            else:
+                expected = np.linalg.lstsq(centred[own], y[own] - y[own].mean(), rcond=1e-11)[0]
+            assert fits[model].n == own.sum()
+            assert np.abs(fits[model].coef - expected).max() < 1e-6
+        scored = glm.score_by_model(df.withColumn("m", F.lit(7)), fits, "m", False, "z").select("i", "z").toPandas().sort_values("i")
+        assert np.abs(scored["z"] - (wide @ fits[7].coef + fits[7].intercept)).max() < 1e-9
+
+
+def test_thousands_of_teams(spark):
+    """2,000 teams: 4,002 features, for which no matrix of all pairs is built."""
+    teams, n = 2000, 40_000
+    x, home, away, y = _games(n, teams, 9, "win")
+    p = x.shape[1] + 2 * (teams - 1)
+    df = _game_frame(spark, x, home, away, y).repartition(8)
+    fit = glm.fit_logistic(df, p, F.array(F.lit(0)))[0]
+    hot = np.column_stack((home, away))
+    own = np.append(fit.coef[x.shape[1]:], 0)
+    error = 1 / (1 + np.exp(-(x @ fit.coef[:4] + own[hot].sum(axis=1) + fit.intercept))) - y
+    slope = np.append((x - x.mean(axis=0)).T @ error, sum(np.bincount(np.where(h < 0, p - 4, h), error, p - 3)[:-1] for h in hot.T))
+    assert np.abs(slope + fit.coef).max() < 1e-4 and abs(error.sum()) < 1e-6  # the only place without a slope
+
+
+def test_the_win_model_settles_with_200_000_games(spark):
+    """Rounding grows with the rows and must not keep the fit from ending."""
+    teams, n = 32, 200_000
+    x, home, away, y = _games(n, teams, 2, "win")
+    wide = _wide(x, home, away, teams)
+    fit = glm.fit_logistic(_game_frame(spark, x, home, away, y).repartition(8), wide.shape[1], F.array(F.lit(0)))[0]
+    expected = _newton(wide - wide.mean(axis=0), y)
+    assert np.abs(fit.coef - expected[:-1]).max() < 1e-7 and fit.iterations < 20
 
 
 def test_winner_pick_at_and_around_one_half(spark):
