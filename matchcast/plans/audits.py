@@ -35,10 +35,6 @@ def row_fingerprint(df: DataFrame) -> F.Column:
                     F.xxhash64(F.lit("matchcast"), *cols, *marks).alias("h2"))
 
 
-def _distinct_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count_distinct(row_fingerprint(df)).alias("n_distinct_rows"))
-
-
 @plan
 def input_quality_report(t: Tables) -> DataFrame:
     """Rows, distinct rows and repeated rows of every input table. Reading a
@@ -46,7 +42,7 @@ def input_quality_report(t: Tables) -> DataFrame:
     parts = []
     for name in AUDITED_TABLES:
         df = getattr(t, name)
-        counts = df.agg(F.count(F.lit(1)).alias("n_rows")).crossJoin(_distinct_count(df))
+        counts = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(row_fingerprint(df)).alias("n_distinct_rows"))
         parts.append(counts.select(F.lit(name).alias("table_name"), "n_rows", "n_distinct_rows"))
     out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct_rows"))

@@ -10,6 +10,8 @@ bounded by the calendar.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,21 +37,21 @@ def clean_plays(t: Tables, columns: list[str]) -> DataFrame:
     return drop_copies(t.plays.select(*cols), TABLE_KEYS["plays"])
 
 
-def series_plays(t: Tables) -> DataFrame:
+def series_plays(t: Tables, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per (series, play): rushing or passing, offence or defence.
 
     Plays with a NULL flag count as neither; plays without a team are
-    dropped. NaN efficiency becomes NULL.
+    dropped. NaN efficiency becomes NULL. `extra` columns come along.
     """
     p = clean_plays(t, ["season", "week", "posteam", "defteam", "rush_attempt",
-                        "pass_attempt", "epa"])
+                        "pass_attempt", "epa", *extra])
     entries = F.array(*[
         F.when((F.col(flg) == 1) & F.col(team).isNotNull(),
                F.struct(F.lit(name).alias("series"), F.col(team).alias("team")))
         for name, flg, team in presets.EPA_SERIES])
-    x = p.select("season", "week", nan_to_null("epa").alias("epa"),
+    x = p.select("season", "week", nan_to_null("epa").alias("epa"), *extra,
                  F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
-    return x.select("e.series", "e.team", "season", "week", "epa")
+    return x.select("e.series", "e.team", "season", "week", "epa", *extra)
 
 
 @plan
@@ -198,3 +200,70 @@ def matchup_deltas(t: Tables) -> DataFrame:
     m = matchup_form_features(t)
     deltas = [d for _, _, d in presets.GAME_PAIRS] + FORM_DELTAS
     return m.select(*GAME_KEY, *deltas)
+
+
+def form_at_each_question(weeks: list[int]):
+    """A transform over one team's arrivals and questions in order of time.
+
+    An arrival adds plays (`n_plays`, `n_epa`, `total`) to the `week` of a series
+    (`place` in SERIES); a question (`place` -1) is a game in its `week` and gets
+    the smoothed form of all four series from the weeks before it, as they stand
+    at that moment. `weeks` lists every week code that occurs, in order.
+    """
+    codes = np.array(weeks)
+
+    def transform(pieces):
+        held = np.zeros((3, len(SERIES), len(codes)))  # plays, plays with a value, and their sum
+        for piece in pieces:
+            place, week = piece["place"].to_numpy(), np.searchsorted(codes, piece["week"].to_numpy())
+            adds = piece[["n_plays", "n_epa", "total"]].to_numpy(float).T
+            span = piece["span"].to_numpy(float)
+            found = np.full((len(piece), len(SERIES)), np.nan)
+            done = 0
+            for at in [*np.flatnonzero(place < 0).tolist(), len(piece)]:
+                for k in range(3):
+                    np.add.at(held[k], (place[done:at], week[done:at]), adds[k, done:at])
+                done = at + 1
+                if at == len(piece):
+                    break
+                for s in range(len(SERIES)):
+                    plays, known, total = held[:, s, :week[at]]
+                    seen = plays > 0
+                    known, total = known[seen], total[seen]
+                    weights = np.where(known > 0, ((span[at] - 1) / (span[at] + 1)) ** np.arange(len(known), 0, -1), 0)
+                    if weights.any():
+                        found[at, s] = (weights * total / np.maximum(known, 1)).sum() / weights.sum()
+            yield pd.DataFrame(found, columns=FORM_COLUMNS)
+
+    return transform
+
+
+@plan
+def form_as_known(t: Tables) -> DataFrame:
+    """Each game's form values as they were known before its date.
+
+    Uses only plays of earlier weeks that had arrived by the end of the day
+    before (UTC), so a backtest never profits from plays that came in late.
+    Each team's arrivals and games are read once, in order of time.
+    """
+    day = F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int")
+    place = F.array_position(F.array(*map(F.lit, SERIES)), F.col("series")).cast("int") - 1
+    arrivals = (series_plays(t, ("loaded_at",))
+                .groupBy(recode("team", presets.TEAM_CODE_FIXES).alias("team"), place.alias("place"),
+                         period_code("season", "week").alias("week"), day.alias("day"))
+                .agg(F.count(F.lit(1)).alias("n_plays"), F.count("epa").alias("n_epa"),
+                     F.coalesce(F.sum("epa"), F.lit(0.0)).alias("total")))
+    games = game_feature_table(t).select(*GAME_KEY, "schedule_season", "schedule_week")
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(f"team_{side}_id").alias("team")) for side in ("home", "away")])
+    questions = games.withColumn("_side", F.explode(sides)).select(
+        *GAME_KEY, "_side.*", period_code("schedule_season", "schedule_week").alias("week"), F.unix_date("schedule_date").alias("day"),
+        F.lit(-1).alias("place"), F.greatest(F.col("schedule_week"), F.lit(presets.SPAN_FLOOR)).alias("span"))
+    # A few hundred weeks, whatever the number of teams.
+    weeks = [r[0] for r in t.plays.select(period_code("season", "week")).distinct().collect()]
+    rows = arrivals.unionByName(questions, allowMissingColumns=True)
+    # What arrives on the day of a game comes after it.
+    answered = grouped_transform(rows, ["team"], ["day", "place", "week"], form_at_each_question(sorted(weeks)),
+                                 ", ".join(f"{c} double" for c in FORM_COLUMNS)).filter("place < 0")
+    return answered.groupBy(*GAME_KEY).agg(*[
+        F.max(F.when((F.col("side") == side) & ~F.isnan(c), F.col(c))).alias(f"{c}_{side}")
+        for side in ("home", "away") for c in FORM_COLUMNS])

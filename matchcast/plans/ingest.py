@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,11 +119,13 @@ class RoundTripError(RuntimeError):
 
 def export_game_table(df: DataFrame, path: str) -> DataFrame:
     """Write the game table as headed CSV and read it back with the declared
-    schema; fails if the row counts differ."""
+    schema; fails if the row counts differ. The rows are counted as they are
+    written, so the table is computed once."""
     spark: SparkSession = df.sparkSession
-    write_csv(df, path)
+    counted = Observation()
+    write_csv(df.observe(counted, F.count(F.lit(1)).alias("rows")), path)
     back = read_csv(spark, path, GAME_TABLE_SCHEMA)
-    written, read = df.count(), back.count()
+    written, read = counted.get["rows"], back.count()
     if written != read:
         raise RoundTripError(f"wrote {written} rows, read back {read}")
     return back

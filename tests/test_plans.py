@@ -2,9 +2,14 @@
 
 import math
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from matchcast.plans import form, forecast, games
+from matchcast import presets
+from matchcast.operators.relational import pair_deltas
+from matchcast.plans import audits, form, forecast, games, ingest
 from matchcast.sources.tables import Tables
 from tests.conftest import folder
 
@@ -45,23 +50,88 @@ def test_game_table_keys_unique_and_complete(spark):
 
 
 def test_swapping_sides_negates_deltas(spark):
-    m = form.matchup_deltas(spark, folder("sf0.001"))
-    deltas = [c for c in m.columns if c.startswith("matchup_h_a_delta_")]
+    """Deltas of games whose home and away columns have changed places."""
+    pairs = presets.GAME_PAIRS + presets.FORM_PAIRS
     full = form.matchup_form_features(spark, folder("sf0.001"))
-    from matchcast import presets
-    for h, a, d in presets.GAME_PAIRS + presets.FORM_PAIRS:
-        bad = full.filter(~(F.col(d).eqNullSafe(F.col(h) - F.col(a)))).count()
-        assert bad == 0, d
-    assert len(deltas) == 13
+    other = {h: a for h, a, _ in pairs} | {a: h for h, a, _ in pairs}
+    swapped = pair_deltas(full.select(*games.GAME_KEY, *[F.col(c).alias(other[c]) for c in other]), pairs)
+    before = {tuple(r)[:3]: tuple(r)[3:] for r in form.matchup_deltas(spark, folder("sf0.001")).collect()}
+    after = {tuple(r)[:3]: tuple(r)[3:] for r in swapped.select(*games.GAME_KEY, *[d for _, _, d in pairs]).collect()}
+    assert len(pairs) == 13 and before.keys() == after.keys()
+    for key, deltas in before.items():
+        assert after[key] == tuple(None if d is None else -d for d in deltas)
+    assert any(d for deltas in before.values() for d in deltas)
 
 
 def test_form_rows_never_use_their_own_week(spark):
-    d = form.dynamic_span_epa(spark, folder("sf0.001"))
-    first = d.filter(F.col("epa_shifted").isNull() & F.col("ewma_dynamic_window").isNotNull())
-    # a value exists only once an earlier week had a value
-    rows = first.collect()
-    for r in rows:
-        assert r.ewma_dynamic_window is not None
+    """Every smoothed value equals the weighted mean of the weeks before it."""
+    rows = form.dynamic_span_epa(spark, folder("sf0.001")).toPandas().sort_values(["season", "week"])
+    for _, own in rows.groupby(["series", "team"]):
+        epa = own["epa"].to_numpy(float)
+        for i, (span, value) in enumerate(zip(own["span"], own["ewma_dynamic_window"])):
+            weights = np.where(np.isnan(epa[:i]), 0, ((span - 1) / (span + 1)) ** np.arange(i, 0, -1))
+            expected = (weights * np.nan_to_num(epa[:i])).sum() / weights.sum() if weights.any() else np.nan
+            assert value == pytest.approx(expected, nan_ok=True)
+
+
+def known_form(plays, team, season, week, date):
+    """The four form values of one side, from the plays known before a date, in a plain way."""
+    plays = plays[(plays["loaded_at"] < date) & ((plays["season"] < season) | (plays["season"] == season) & (plays["week"] < week))]
+    found, r = [], (max(week, 10) - 1) / (max(week, 10) + 1)
+    for _, flag, side in presets.EPA_SERIES:
+        own = plays[(plays[flag] == 1) & (plays[side] == team)]
+        means = own.groupby(["season", "week"])["epa"].mean().sort_index().to_numpy(float)
+        weights = np.where(np.isnan(means), 0, r ** np.arange(len(means), 0, -1))
+        found.append((weights * np.nan_to_num(means)).sum() / weights.sum() if weights.any() else np.nan)
+    return found
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_form_as_known_before_each_game(spark, name):
+    t = Tables(spark, folder(name))
+    plays = t.plays.toPandas().drop_duplicates("play_id").replace({"posteam": {"LA": "LAR"}, "defteam": {"LA": "LAR"}})
+    found = form.form_as_known(t).toPandas()
+    weeks = games.game_feature_table(t).select(*games.GAME_KEY, "schedule_season", "schedule_week").toPandas()
+    rows = found.merge(weeks, on=games.GAME_KEY)
+    assert len(rows) == len(weeks) == len(found) > 0
+    for row in rows.sample(min(len(rows), 60), random_state=1).to_dict("records"):
+        for side in ("home", "away"):
+            expected = known_form(plays, row[f"team_{side}_id"], row["schedule_season"], row["schedule_week"], pd.Timestamp(row["schedule_date"]))
+            assert [row[f"{c}_{side}"] for c in form.FORM_COLUMNS] == pytest.approx(expected, nan_ok=True, rel=1e-9)
+
+
+def test_late_plays_only_change_later_games(spark):
+    """With every play on time, form as known is the form of the feature table; late ones change no earlier game."""
+    on_time, late = Tables(spark, folder("sf0.001")), Tables(spark, folder("sf0.001"))
+    plays = on_time.plays
+    on_time.plays = plays.withColumn("loaded_at", F.col("game_date").cast("timestamp"))
+    cut = plays.agg(F.percentile_approx(F.unix_date("game_date"), 0.5)).first()[0]
+    moved = F.when(F.unix_date("game_date") == cut, F.timestamp_seconds((F.lit(cut) + 40) * 86400)).otherwise(F.col("game_date").cast("timestamp"))
+    late.plays = plays.withColumn("loaded_at", moved)
+    full = form.matchup_form_features(spark, folder("sf0.001")).select(*games.GAME_KEY, *form.FORM_SIDE_COLUMNS).toPandas()
+    base, other = (form.form_as_known(t).toPandas().sort_values(games.GAME_KEY).reset_index(drop=True) for t in (on_time, late))
+    both = base.merge(full, on=games.GAME_KEY, suffixes=("", "_full"))
+    for c in form.FORM_SIDE_COLUMNS:
+        given = both[both[f"{c}_full"].notna()]
+        assert len(given) and given[c].to_numpy() == pytest.approx(given[f"{c}_full"].to_numpy())
+    days = (pd.to_datetime(base["schedule_date"]) - pd.Timestamp(0)).dt.days
+    apart = ~np.isclose(base[form.FORM_SIDE_COLUMNS], other[form.FORM_SIDE_COLUMNS], equal_nan=True).all(axis=1)
+    assert apart.any() and days[apart].between(cut + 1, cut + 40).all()
+
+
+def test_each_input_is_audited_in_one_scan(spark):
+    text = _plan_text(audits.input_quality_report(spark, folder("sf0.001")))
+    assert text.count("FileScan parquet") == len(audits.AUDITED_TABLES)
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_an_export_computes_its_table_once(spark, tmp_path):
+    """A column that counts how often its rows are computed."""
+    runs = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda week: runs.add(1) or week, "int").asNondeterministic()
+    table = games.game_feature_table(spark, folder("sf0.001")).limit(50).checkpoint()
+    back = ingest.export_game_table(table.withColumn("schedule_week", count("schedule_week")), str(tmp_path / "csv"))
+    assert back.count() == runs.value == table.count() > 0
 
 
 def test_odds_merge_is_idempotent(spark):
