@@ -133,17 +133,39 @@ def _partials(acc: dict[tuple[int, ...], np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame({"_models": [list(m) for m in acc], "_stats": [v.tolist() for v in acc.values()]})
 
 
-def fit_least_squares(data: DataFrame, p: int, membership: Column) -> dict[int, Fit]:
+#: Models that share the rows of another one but leave out some features: its id, and their places.
+Reduced = dict[int, tuple[int, np.ndarray]]
+
+
+def _fit_apart(fitter, data: DataFrame, p: int, membership: Column, reduced: Reduced) -> dict[int, Fit]:
+    """Each reduced model as a fit of its own, where no matrices are shared."""
+    fits = {}
+    first = data.select(F.array_size("features")).first() if reduced else None
+    numeric = first[0] if first else 0
+    for model, (rows_of, out) in reduced.items():
+        kept = F.filter("features", lambda _, k: ~F.array_contains(F.array(*map(F.lit, out.tolist())), k))
+        levels = F.transform("hot", lambda k: F.when(~F.array_contains(F.array(*map(F.lit, out.tolist())), k + numeric), k).otherwise(-1))
+        own = F.when(F.array_contains(membership, rows_of), F.array(F.lit(model))).otherwise(F.array().cast("array<int>"))
+        some = data.withColumns({"features": kept, "_own": own, **({"hot": levels} if "hot" in data.columns else {})})
+        gone = np.sort(out[out < numeric])  # levels keep their places and get a coefficient of zero
+        for fit in fitter(some, p - len(gone), F.col("_own")).values():
+            fits[model] = Fit(np.insert(fit.coef, gone - np.arange(len(gone)), 0), fit.intercept, fit.n, fit.iterations)
+    return fits
+
+
+def fit_least_squares(data: DataFrame, p: int, membership: Column, reduced: Reduced | None = None) -> dict[int, Fit]:
     """Fit one least-squares model per id in `membership` (array<int>: the
     models a row trains). `data` carries `features`, `label` and perhaps `hot`,
     none NULL; p counts the numeric features and all indicators.
 
     Rows that train the same models are multiplied once for all of them: with
     ten folds and a model of all rows, each row counts once instead of ten times.
+    `reduced` models are solved from the same sums, without another pass.
     """
     data = data.withColumn("membership", membership)
     if p > DENSE:
-        return sparse_fits.fit(data.select(*_columns(data)), p, logistic=False)
+        return (sparse_fits.fit(data.select(*_columns(data)), p, logistic=False)
+                | _fit_apart(fit_least_squares, data, p, F.col("membership"), reduced or {}))
     shift = _feature_mean(data, p)
 
     def stats(it):
@@ -170,8 +192,11 @@ def fit_least_squares(data: DataFrame, p: int, membership: Column) -> dict[int,
         xbar, ybar = sx / n, sy / n
         cxx = sxx - n * np.outer(xbar, xbar)
         cxy = sxy - n * xbar * ybar
-        beta = _min_norm_solve(cxx, cxy)
-        fits[m] = Fit(beta, float(ybar - (xbar + shift) @ beta), int(round(n)))
+        for model, out in [(m, []), *((d, o) for d, (rows_of, o) in (reduced or {}).items() if rows_of == m)]:
+            kept = np.setdiff1d(np.arange(p), out)
+            beta = np.zeros(p)
+            beta[kept] = _min_norm_solve(cxx[np.ix_(kept, kept)], cxy[kept])
+            fits[model] = Fit(beta, float(ybar - (xbar + shift) @ beta), int(round(n)))
     return fits
 
 
@@ -200,19 +225,22 @@ def _min_norm_solve(a: np.ndarray, b: np.ndarray, tol: float = 1e-10) -> np.ndar
     return x
 
 
-def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 100,
+def fit_logistic(data: DataFrame, p: int, membership: Column, reduced: Reduced | None = None, max_iter: int = 100,
                  tol: float = 1e-12) -> dict[int, Fit]:
     """Fit one L2-penalised logistic model per id in `membership`.
 
     Objective per model: sum of log-losses over its rows plus half the
     squared norm of the coefficients; the intercept is not penalised.
-    Labels are 0/1. All models advance together, one pass per Newton step.
+    Labels are 0/1. All models advance together, one pass per Newton step,
+    `reduced` ones too.
     """
     data = data.withColumn("membership", membership)
     if p > DENSE:
-        return sparse_fits.fit(data.select(*_columns(data)), p, logistic=True)
+        return (sparse_fits.fit(data.select(*_columns(data)), p, logistic=True)
+                | _fit_apart(fit_logistic, data, p, F.col("membership"), reduced or {}))
     shift = _feature_mean(data, p)
     data = data.select(*_columns(data)).persist()
+    rows_of = {m: own for m, (own, _) in (reduced or {}).items()}
     try:
         state: dict[int, dict] = {}
         first = True
@@ -227,8 +255,10 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
                     xi = np.hstack([x, np.ones((len(x), 1))])
                     ids = sorted(set(np.concatenate([np.asarray(r, dtype=np.int64)
                                                      for r in members]).tolist()))
-                    for m, mask in _model_masks(members, ids).items():
-                        if not first and m not in live:
+                    masks = _model_masks(members, ids)
+                    for m in masks if first else live:
+                        mask = masks.get(rows_of.get(m, m))
+                        if mask is None:
                             continue
                         w = live.get(m, np.zeros(p + 1))
                         xm, ym = xi[mask], y[mask]
@@ -243,9 +273,10 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, max_iter: int = 10
                     yield _partials(acc)
 
             sums = _sum_partials(data, stats)
-            if first:
-                state = {m: {"w": np.zeros(p + 1), "acc": None, "t": 1.0, "done": False, "iters": 0}
-                         for m in sums}
+            if first:  # from zero, reduced models start like those whose rows they share
+                sums |= {m: sums[own] for m, own in rows_of.items() if own in sums}
+                state = {m: {"w": np.zeros(p + 1), "acc": None, "t": 1.0, "done": False, "iters": 0,
+                             "out": (reduced or {}).get(m, (m, None))[1]} for m in sums}
                 first = False
             for m, s in sums.items():
                 if m in state and not state[m]["done"]:
@@ -285,6 +316,9 @@ def _newton_update(st: dict, s: np.ndarray, p: int, tol: float) -> None:
         return
     g[:p] += coef
     h[:p, :p] += np.eye(p)
+    if (out := st["out"]) is not None:  # left-out features keep a coefficient of zero
+        g[out], h[out], h[:, out] = 0, 0, 0
+        h[out, out] = 1
     d = np.sqrt(np.diag(h))
     step = np.linalg.solve(h / np.outer(d, d), g / d) / d
     size = np.max(np.abs(step)) / (1.0 + np.max(np.abs(w)))

@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast import presets
@@ -182,10 +183,15 @@ def shuffled_folds(t: Tables, model: str = "spread", holdout: str | None = None)
 
 # ------------------------------------------------------------------ fitting
 
-def _fit(spec: ModelSpec, rows: DataFrame, membership) -> dict[int, glm.Fit]:
+def _fit(spec: ModelSpec, rows: DataFrame, membership, reduced: glm.Reduced | None = None) -> dict[int, glm.Fit]:
     p = len(spec.feature_names)
     fitter = glm.fit_logistic if spec.kind == "logistic" else glm.fit_least_squares
-    return fitter(rows, p, membership)
+    return fitter(rows, p, membership, reduced)
+
+
+def _other_folds() -> Column:
+    """The models of all folds that a row is not held out from."""
+    return F.filter(F.array(*[F.lit(f) for f in range(presets.N_FOLDS)]), lambda f: f != F.col("fold"))
 
 
 def fitted_models(t: Tables, name: str, holdout: str | None) -> tuple[DataFrame, dict[int, glm.Fit]]:
@@ -197,8 +203,7 @@ def fitted_models(t: Tables, name: str, holdout: str | None) -> tuple[DataFrame,
         # fold membership is a pure function of each row (the stratified
         # bounds are fixed when the plan is built), so the rows need no cache
         rows = rows_with_folds(t, name, key)
-        folds = F.array(*[F.lit(f) for f in range(presets.N_FOLDS)])
-        membership = F.concat(F.filter(folds, lambda f: f != F.col("fold")), F.array(F.lit(FULL_MODEL)))
+        membership = F.concat(_other_folds(), F.array(F.lit(FULL_MODEL)))
         return rows, _fit(model_spec(t, name), rows, membership)
     return t.memo(f"fits:{name}:{key}", build)
 
@@ -283,20 +288,23 @@ def out_of_fold_predictions(t: Tables, holdout: str | None = None) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _accuracy(o: DataFrame, *by: str) -> DataFrame:
+    hit = ((F.col("prediction") > 0.5).cast("double") == F.col("label")).cast("double")
+    return o.groupBy(*by, "fold").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(hit).alias("accuracy"))
+
+
 @plan
 def win_cv_accuracy(t: Tables, holdout: str | None = None) -> DataFrame:
     """Per fold: rows and accuracy of the home-win model fitted on the rest."""
-    o = _oof(t, "win", holdout)
-    hit = ((F.col("prediction") > 0.5).cast("double") == F.col("label")).cast("double")
-    return o.groupBy("fold").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(hit).alias("accuracy"))
+    return _accuracy(_oof(t, "win", holdout))
 
 
-def _regression_scores(o: DataFrame) -> DataFrame:
+def _regression_scores(o: DataFrame, *by: str) -> DataFrame:
     err = F.col("label") - F.col("prediction")
-    g = o.groupBy("fold").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(F.abs(err)).alias("mae"),
-                              F.sum(err * err).alias("_sse"),
-                              (F.var_pop("label") * F.count(F.lit(1))).alias("_sst"))
-    return g.select("fold", "n_rows", "mae",
+    g = o.groupBy(*by, "fold").agg(F.count(F.lit(1)).alias("n_rows"), F.avg(F.abs(err)).alias("mae"),
+                                   F.sum(err * err).alias("_sse"),
+                                   (F.var_pop("label") * F.count(F.lit(1))).alias("_sst"))
+    return g.select(*by, "fold", "n_rows", "mae",
                     F.when(F.col("_sst") != 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"))
 
 
@@ -324,6 +332,47 @@ def forecast_cv_metrics(t: Tables, holdout: str | None = None) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def feature_groups(spec: ModelSpec) -> dict[str, np.ndarray]:
+    """The places of each group's features in a model: those of `presets.FEATURE_GROUPS`,
+    all team indicators, the bookmaker line, and the score forecasts if it has them."""
+    names = {g: [c for trio in pairs for c in trio] for g, pairs in presets.FEATURE_GROUPS.items()}
+    extra = presets.MODELS[spec.name]["extra"]
+    names |= {"team": spec.feature_names[len(spec.numeric):], "line": extra[:1]}
+    if extra[1:]:
+        names["score"] = extra[1:]
+    place = {name: k for k, name in enumerate(spec.feature_names)}
+    return {g: np.array([place[c] for c in own], int) for g, own in names.items()}
+
+
+@plan
+def feature_group_value(t: Tables, holdout: str | None = None) -> DataFrame:
+    """What each group of features adds to the three models: their
+    cross-validated quality with all features and without that group.
+
+    Rows and folds stay the same. The models without a group are fitted
+    together, in the passes that the models with all features take."""
+    key = _holdout(t, holdout)
+    full = forecast_cv_metrics(t, holdout=key).withColumnRenamed("value", "value_full")
+    parts = []
+    for name in MODEL_NAMES:
+        spec = model_spec(t, name)
+        groups = feature_groups(spec)
+        ids = {g: (k + 1) * (FULL_MODEL + 1) for k, g in enumerate(groups)}  # and the fold
+        reduced = {ids[g] + fold: (fold, out) for g, out in groups.items() for fold in range(presets.N_FOLDS)}
+        rows = rows_with_folds(t, name, key)
+        fits = {m: fit for m, fit in _fit(spec, rows, _other_folds(), reduced).items() if m in reduced}
+        each = F.explode(F.array(*[F.struct(F.lit(g).alias("feature_group"), F.lit(k).alias("id")) for g, k in ids.items()]))
+        apart = rows.withColumn("_group", each).select("*", "_group.feature_group", (F.col("_group.id") + F.col("fold")).alias("_model"))
+        scored = glm.score_by_model(apart, fits, "_model", spec.kind == "logistic", "prediction")
+        metrics = ["accuracy"] if name == "win" else ["mae", "r2"]
+        scores = (_accuracy if name == "win" else _regression_scores)(scored, "feature_group")
+        means = scores.groupBy("feature_group").agg(*[F.avg(m).alias(m) for m in metrics])
+        values = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value_without")) for m in metrics]))
+        parts.append(means.select(F.lit(name).alias("model"), "feature_group", values))
+    return (reduce(DataFrame.unionByName, parts).join(full, ["model", "metric"])
+            .select("model", "feature_group", "metric", "value_full", "value_without"))
+
+
 # ----------------------------------------------------------------- reports
 
 @plan

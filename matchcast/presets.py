@@ -69,6 +69,15 @@ FORM_PAIRS = [
      "matchup_h_a_delta_pass_def"),
 ]
 
+# Features that stand or fall together when their worth is measured.
+FEATURE_GROUPS = {
+    "elo": GAME_PAIRS[:1],
+    "qb": GAME_PAIRS[1:3],
+    "record": GAME_PAIRS[3:5],
+    "efficiency": GAME_PAIRS[5:],
+    "form": FORM_PAIRS,
+}
+
 # The three models: label and the features they add to the shared ones.
 MODELS = {
     "win": {"label": "home_team_win", "extra": ["home_team_spread"]},

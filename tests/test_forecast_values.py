@@ -130,6 +130,30 @@ def test_predictions_out_of_fold_and_their_scores(catalogue, expected):
     assert metrics == pytest.approx(means, **CLOSE)
 
 
+def test_worth_of_feature_groups(catalogue, games, expected):
+    """Separate fits without the group's columns give the same scores."""
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in forecast.feature_group_value(catalogue, holdout=HOLDOUT).collect()}
+    assert len(found) == 7 + 2 * 7 + 2 * 8
+    full = {(r["model"], r["metric"]): r["value"] for r in forecast.forecast_cv_metrics(catalogue, holdout=HOLDOUT).collect()}
+    assert all(value[0] == full[model, metric] for (model, _, metric), value in found.items())
+    groups = {
+        ("win", "elo"): lambda c: "elo" in c, ("win", "team"): lambda c: c[:5] in ("home_", "away_") and len(c) == 8,
+        ("win", "line"): lambda c: c == "home_team_spread", ("spread", "qb"): lambda c: "qb" in c,
+        ("spread", "record"): lambda c: c.endswith(("wins", "losses")), ("total", "efficiency"): lambda c: "dvoa" in c,
+        ("total", "form"): lambda c: "ewma_dynamic" in c or "_rush_" in c or "_pass_" in c, ("total", "score"): lambda c: c.startswith("score_"),
+    }
+    for (model, group), left_out in groups.items():
+        names, x = features(games, model)
+        x = x[:, [not left_out(c) for c in names]]
+        rows, scores = expected[model]["folds"], []
+        for _, own in rows.groupby("fold"):
+            rest = rows.drop(own.index)
+            guess = predicted(model, x[own["place"]], *fitted(model, x[rest["place"]], rest["label"].to_numpy()))
+            scores.append(((guess > 0.5) == (own["label"] == 1)).mean() if model == "win" else np.abs(own["label"] - guess).mean())
+        assert x.shape[1] < len(names)
+        assert found[model, group, "accuracy" if model == "win" else "mae"][1] == pytest.approx(np.mean(scores), **CLOSE)
+
+
 def test_reports(catalogue, games, expected):
     win, spread, total = (expected[m]["holdout"].set_index(GAME_KEY)["value"] for m in ("win", "spread", "total"))
     lines = games.set_index(GAME_KEY)

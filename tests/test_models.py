@@ -201,6 +201,12 @@ def test_both_ways_to_fit_give_the_same_models(spark, monkeypatch, dense):
                 expected = np.linalg.lstsq(centred[own], y[own] - y[own].mean(), rcond=1e-11)[0]
             assert fits[model].n == own.sum()
             assert np.abs(fits[model].coef - expected).max() < 1e-6
+        out = np.array([0, 2, 5, 50])  # two numbers and two teams
+        less = fitter(df, wide.shape[1], F.expr(MEMBERSHIP), {9: (2, out)})[9]
+        own, kept = np.arange(n) % 3 > 0, np.setdiff1d(np.arange(wide.shape[1]), out)
+        x2 = wide[own][:, kept] - wide[own][:, kept].mean(axis=0)
+        expected = _newton(x2, y[own])[:-1] if label == "win" else np.linalg.lstsq(x2, y[own] - y[own].mean(), rcond=1e-11)[0]
+        assert np.abs(less.coef[kept] - expected).max() < 1e-6 and not less.coef[out].any()
         scored = glm.score_by_model(df.withColumn("m", F.lit(7)), fits, "m", False, "z").select("i", "z").toPandas().sort_values("i")
         assert np.abs(scored["z"] - (wide @ fits[7].coef + fits[7].intercept)).max() < 1e-9
 
