@@ -20,6 +20,7 @@ missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import groupby
 
 import numpy as np
@@ -43,6 +44,8 @@ COMMON = 10_000
 TIMES_BITS = 12
 #: Bytes of text that a task looks at together.
 TOGETHER = 1 << 23
+#: Words that are hashed at once, and bytes of a single word.
+PIECE_WORDS, LONG_WORD = 1 << 17, 1 << 20
 
 _random = np.random.default_rng(2023)
 #: For two independent hashes: a random number for each byte, and a base.
@@ -74,7 +77,20 @@ class RunHashes:
                     tables[which] = np.cumprod(steps, dtype=np.uint64)
 
     def of(self, words: list[bytes], runs: list[tuple[int, int]]) -> list[np.ndarray]:
-        """For each (length, hash 0 or 1): hashes of the runs that start at each word."""
+        """For each (length, hash 0 or 1): hashes of the runs that start at each word.
+
+        A long text is hashed piece by piece, each with the words that its last runs reach.
+        """
+        reach = max(n for n, _ in runs) - 1
+        if len(words) <= PIECE_WORDS + reach:
+            return self._of(words, runs)
+        starts = range(0, len(words) - reach, PIECE_WORDS)
+        pieces = [[h if at == starts[-1] else h[:PIECE_WORDS] for h in self._of(words[at:at + PIECE_WORDS + reach], runs)] for at in starts]
+        return [np.concatenate(own) for own in zip(*pieces)]
+
+    def _of(self, words: list[bytes], runs: list[tuple[int, int]]) -> list[np.ndarray]:
+        if sum(map(len, words)) > LONG_WORD:  # a word of that length counts by its digest
+            words = [w if len(w) <= LONG_WORD else b"\x00" + blake2b(w).digest().hex().encode() for w in words]
         joined = np.frombuffer(b" ".join(words) + b" ", np.uint8)
         self._reach(len(joined))
         ends = np.flatnonzero(joined == 32)
@@ -105,10 +121,6 @@ def anchor_length(window: int) -> int:
     return max(1, (window + 1) // 2)
 
 
-def anchor_length(window: int) -> int:
-    return max(1, (window + 1) // 2)
-
-
 def _parts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list[tuple[int, int, list[bytes]]]]:
     """A task's documents of a window or more as (id, hash, words), some MB at a time."""
     part, size = [], 0
@@ -212,10 +224,9 @@ def spans_of(ids: np.ndarray, owners: np.ndarray, firsts: np.ndarray, ends: np.n
     return spans
 
 
-def split_by(numbers: np.ndarray, groups: int, rows: np.ndarray) -> list[bytes]:
-    """The rows of each group, packed; `numbers` gives the group of each row, in order."""
-    cuts = np.searchsorted(numbers, np.arange(groups + 1))
-    return [rows[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+def split_by(numbers: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> list[bytes]:
+    """The rows of each of some groups, packed; `numbers` gives the group of each row, in order."""
+    return [rows[a:b].tobytes() for a, b in zip(np.searchsorted(numbers, groups), np.searchsorted(numbers, groups, "right"))]
 
 
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
@@ -268,10 +279,12 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             runs = np.empty(len(first), RUN)
             runs["anchor"], runs["place"], runs["windows"] = anchor[first], place[first], np.diff(np.append(first, len(owner)))
             runs["doc"], runs["text"] = ids[owner[first]].T
+            # A row for each group that gets something, so rows grow with the text alone.
+            to = np.arange(len(known)) * groups // max(1, len(known))
+            used = np.union1d(group, to)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(groups), pa.int32()), pa.array(split_by(group[first], groups, runs), pa.binary()),
-                pa.array(split_by(group, groups, whole), pa.binary()),
-                pa.array(split_by(np.arange(len(known)) * groups // max(1, len(known)), groups, known), pa.binary())],
+                pa.array(used, pa.int32()), pa.array(split_by(group[first], used, runs), pa.binary()),
+                pa.array(split_by(group, used, whole), pa.binary()), pa.array(split_by(to, used, known), pa.binary())],
                 names=["group", "runs", "hashes", "known"])
 
     def exact(table: pa.Table) -> pa.Table:
@@ -286,8 +299,8 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         spans = np.concatenate((known, spans_of(ids, *covered(owner.ravel(), place, window))))
         to = mix(spans["text"].astype(np.uint64) ^ mix(spans["doc"].astype(np.uint64))) % np.uint64(groups)
         order = np.argsort(to, kind="stable")
-        return pa.table({"group": pa.array(np.arange(groups), pa.int32()),
-                         "spans": pa.array(split_by(to[order].astype(np.int64), groups, spans[order]), pa.binary())})
+        used = np.unique(to)
+        return pa.table({"group": pa.array(used, pa.int32()), "spans": pa.array(split_by(to[order], used, spans[order]), pa.binary())})
 
     def together(table: pa.Table) -> pa.Table:
         """The spans of each document in one row."""
@@ -299,7 +312,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             pa.array(np.append(new, len(spans)) * 2, pa.int32()), pa.array(turns, pa.int32()))})
 
     return (texts.mapInArrow(candidates, "group int, runs binary, hashes binary, known binary")
-            .groupBy("group").applyInArrow(exact, "group int, spans binary").where(F.length("spans") > 0)
+            .groupBy("group").applyInArrow(exact, "group int, spans binary")
             .groupBy("group").applyInArrow(together, "_id bigint, _hash bigint, spans array<int>"))
 
 

@@ -20,6 +20,8 @@ from matchcast.workspace import checkpoint_root
 
 #: Rows of a block, as a power of two.
 BLOCK_BITS = 20
+#: Between two seeds. Each partition adds its number to the seed, so that near seeds would share their random numbers.
+APART = 1 << 40
 #: Rows that one task orders at once within a shard, about.
 BUCKET_ROWS = 1 << 16
 
@@ -85,7 +87,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     # The first permutation: rows in random order within their partition, numbered.
     dealt = (df.withColumn(order, F.rand(seed)).sortWithinPartitions(order)
              .withColumn(row, F.monotonically_increasing_id())
-             .withColumn(order, F.rand(seed + 1)).checkpoint())
+             .withColumn(order, F.rand(seed + APART)).checkpoint())
 
     block = F.shiftright(row, BLOCK_BITS)
     sizes = dealt.groupBy(block.alias("block")).count().orderBy("block").collect()

@@ -207,3 +207,33 @@ def test_toxic_texts_taken_out_before_still_teach(spark, tmp_path):
     left = corpus_pipeline.keep_civil(spark, texts.where("doc_id % 3 > 0 or doc_id = 600"), str(tmp_path))
     ids = {r["doc_id"] for r in left.collect()}
     assert 600 not in ids and len(ids) > 390
+
+
+def test_runs_of_long_texts_hash_like_short_ones(monkeypatch):
+    """Piece by piece, and with a word as long as a text."""
+    rng = random.Random(6)
+    words = [str(rng.randrange(500)).encode() for _ in range(5000)] + [b"x" * 5000, b"x" * 5001, b"end"] * 2
+    runs = [(1, 0), (18, 0), (35, 1)]
+    whole = passages.RunHashes().of(words, runs)
+    monkeypatch.setattr(passages, "PIECE_WORDS", 700)
+    for a, b, (n, _) in zip(whole, passages.RunHashes().of(words, runs), runs, strict=True):
+        assert len(a) == len(words) - n + 1 and (a == b).all()
+    monkeypatch.setattr(passages, "LONG_WORD", 4000)
+    short, = passages.RunHashes().of(words, [(1, 0)])
+    assert short[5000] == short[5003] and len({*short[5000:5003].tolist()}) == 3
+
+
+def test_both_permutations_draw_their_own_numbers(spark):
+    """Random numbers of neighbouring partitions may not come back in the second draw."""
+    draws = spark.range(0, 4000, 1, 8).select(F.rand(0).alias("a"), F.rand(sharding.APART).alias("b")).collect()
+    assert not {r["a"] for r in draws} & {r["b"] for r in draws}
+
+
+def test_shards_are_uniform(spark):
+    """Where a row lands must not depend on where it came from: counts of made-up rows by partition and shard."""
+    rows = spark.range(0, 6000, 1, 6).withColumn("home", F.spark_partition_id())
+    counts = np.zeros((6, 5))
+    for r in sharding.shuffle_into_shards(rows, 5, seed=3).groupBy("home", "shard").count().collect():
+        counts[r["home"], r["shard"]] = r["count"]
+    assert (counts.sum(axis=0) == 1200).all() and (counts.sum(axis=1) == 1000).all()
+    assert ((counts - 200) ** 2 / 200).sum() < 45  # chi-square, 20 degrees of freedom
