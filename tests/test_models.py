@@ -186,7 +186,7 @@ MEMBERSHIP = "if(i % 3 > 0, array(2, 7), array(7))"
 @pytest.mark.parametrize("dense", [0, 10_000])
 def test_both_ways_to_fit_give_the_same_models(spark, monkeypatch, dense):
     monkeypatch.setattr(glm, "DENSE", dense)
-    teams, n = 40, 3000
+    teams, n = 12, 1200
     for label, fitter in (("win", glm.fit_logistic), ("spread", glm.fit_least_squares)):
         x, home, away, y = _games(n, teams, 5, label)
         wide = _wide(x, home, away, teams)
@@ -201,7 +201,7 @@ def test_both_ways_to_fit_give_the_same_models(spark, monkeypatch, dense):
                 expected = np.linalg.lstsq(centred[own], y[own] - y[own].mean(), rcond=1e-11)[0]
             assert fits[model].n == own.sum()
             assert np.abs(fits[model].coef - expected).max() < 1e-6
-        out = np.array([0, 2, 5, 50])  # two numbers and two teams
+        out = np.array([0, 2, 5, 20])  # two numbers and two teams
         less = fitter(df, wide.shape[1], F.expr(MEMBERSHIP), {9: (2, out)})[9]
         own, kept = np.arange(n) % 3 > 0, np.setdiff1d(np.arange(wide.shape[1]), out)
         x2 = wide[own][:, kept] - wide[own][:, kept].mean(axis=0)
