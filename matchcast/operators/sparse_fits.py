@@ -42,7 +42,8 @@ def _summed(data: DataFrame, sums: Callable[[Iterator[pd.DataFrame]], dict[int,
     """Add up what `sums` finds in each partition, by model."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = sums(frames)
-        yield pd.DataFrame({"model": list(found), "found": [v.tolist() for v in found.values()]})
+        if found:  # partitions without rows add nothing; Spark cannot convert their empty lists
+            yield pd.DataFrame({"model": list(found), "found": [v.tolist() for v in found.values()]})
 
     rows = (data.mapInPandas(run, "model int, found array<double>").groupBy("model")
             .agg(Summarizer.sum(array_to_vector("found")).alias("s")))

@@ -211,6 +211,18 @@ def test_both_ways_to_fit_give_the_same_models(spark, monkeypatch, dense):
         assert np.abs(scored["z"] - (wide @ fits[7].coef + fits[7].intercept)).max() < 1e-9
 
 
+@pytest.mark.parametrize("label", ["win", "spread"])
+def test_partitions_without_games_add_nothing(spark, monkeypatch, label):
+    monkeypatch.setattr(glm, "DENSE", 0)
+    x, home, away, y = _games(60, 4, 3, label)
+    df = _game_frame(spark, x, home, away, y)
+    fitter, p = glm.fit_logistic if label == "win" else glm.fit_least_squares, x.shape[1] + 6
+    fit = fitter(df.repartition(4, F.col("i") < 0), p, F.array(F.lit(0)))[0]  # all games in one of four
+    monkeypatch.undo()
+    same = fitter(df, p, F.array(F.lit(0)))[0]
+    assert fit.n == 60 and np.abs(fit.coef - same.coef).max() < 1e-6
+
+
 def test_thousands_of_teams(spark):
     """2,000 teams: 4,002 features, for which no matrix of all pairs is built."""
     teams, n = 2000, 40_000
