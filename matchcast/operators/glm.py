@@ -137,22 +137,6 @@ def _partials(acc: dict[tuple[int, ...], np.ndarray]) -> pd.DataFrame:
 Reduced = dict[int, tuple[int, np.ndarray]]
 
 
-def _fit_apart(fitter, data: DataFrame, p: int, membership: Column, reduced: Reduced) -> dict[int, Fit]:
-    """Each reduced model as a fit of its own, where no matrices are shared."""
-    fits = {}
-    first = data.select(F.array_size("features")).first() if reduced else None
-    numeric = first[0] if first else 0
-    for model, (rows_of, out) in reduced.items():
-        kept = F.filter("features", lambda _, k: ~F.array_contains(F.array(*map(F.lit, out.tolist())), k))
-        levels = F.transform("hot", lambda k: F.when(~F.array_contains(F.array(*map(F.lit, out.tolist())), k + numeric), k).otherwise(-1))
-        own = F.when(F.array_contains(membership, rows_of), F.array(F.lit(model))).otherwise(F.array().cast("array<int>"))
-        some = data.withColumns({"features": kept, "_own": own, **({"hot": levels} if "hot" in data.columns else {})})
-        gone = np.sort(out[out < numeric])  # levels keep their places and get a coefficient of zero
-        for fit in fitter(some, p - len(gone), F.col("_own")).values():
-            fits[model] = Fit(np.insert(fit.coef, gone - np.arange(len(gone)), 0), fit.intercept, fit.n, fit.iterations)
-    return fits
-
-
 def fit_least_squares(data: DataFrame, p: int, membership: Column, reduced: Reduced | None = None) -> dict[int, Fit]:
     """Fit one least-squares model per id in `membership` (array<int>: the
     models a row trains). `data` carries `features`, `label` and perhaps `hot`,
@@ -164,8 +148,7 @@ def fit_least_squares(data: DataFrame, p: int, membership: Column, reduced: Redu
     """
     data = data.withColumn("membership", membership)
     if p > DENSE:
-        return (sparse_fits.fit(data.select(*_columns(data)), p, logistic=False)
-                | _fit_apart(fit_least_squares, data, p, F.col("membership"), reduced or {}))
+        return sparse_fits.fit(data.select(*_columns(data)), p, logistic=False, reduced=reduced)
     shift = _feature_mean(data, p)
 
     def stats(it):
@@ -236,8 +219,7 @@ def fit_logistic(data: DataFrame, p: int, membership: Column, reduced: Reduced |
     """
     data = data.withColumn("membership", membership)
     if p > DENSE:
-        return (sparse_fits.fit(data.select(*_columns(data)), p, logistic=True)
-                | _fit_apart(fit_logistic, data, p, F.col("membership"), reduced or {}))
+        return sparse_fits.fit(data.select(*_columns(data)), p, logistic=True, reduced=reduced)
     shift = _feature_mean(data, p)
     data = data.select(*_columns(data)).persist()
     rows_of = {m: own for m, (own, _) in (reduced or {}).items()}

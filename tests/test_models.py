@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matchcast.operators import glm
+from matchcast.operators import glm, sparse_fits
 from matchcast.operators.models import (ModelSpec, dense_features, fold_from_position, hashed_fold, stratified_fold_bounds,
                                         with_design)
 from matchcast.operators.ranking import positions_within
@@ -223,6 +223,19 @@ def test_partitions_without_games_add_nothing(spark, monkeypatch, label):
     assert fit.n == 60 and np.abs(fit.coef - same.coef).max() < 1e-6
 
 
+def test_models_without_some_features_share_the_passes(spark, monkeypatch):
+    monkeypatch.setattr(glm, "DENSE", 0)
+    passes, summed = [], sparse_fits._summed
+    monkeypatch.setattr(sparse_fits, "_summed", lambda *given: passes.append(1) or summed(*given))
+    x, home, away, y = _games(200, 4, 3, "spread")
+    df, counts = _game_frame(spark, x, home, away, y), []
+    for reduced in ({}, {k: (0, np.array([k])) for k in range(1, 7)}):
+        passes.clear()
+        assert len(glm.fit_least_squares(df, x.shape[1] + 6, F.array(F.lit(0)), reduced)) == 1 + len(reduced)
+        counts.append(len(passes))
+    assert counts[1] < 2 * counts[0]
+
+
 def test_thousands_of_teams(spark):
     """2,000 teams: 4,002 features, for which no matrix of all pairs is built."""
     teams, n = 2000, 40_000
