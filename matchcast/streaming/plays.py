@@ -4,8 +4,7 @@ continuous ingest.
 Plays are read from a landing folder as they arrive. Re-delivered copies are
 dropped with streaming de-duplication on play_id, whose state lives in the
 checkpoint, so a copy arriving many batches later still counts once; no
-watermark is set, so no play is ever dropped for lateness. (At scale, run the
-state store on RocksDB: spark.sql.streaming.stateStore.providerClass.)
+watermark is set, so no play is ever dropped for lateness.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from matchcast import presets
 from matchcast.functions.columns import nan_to_null
 from matchcast.plans.ingest import PLAY_COLUMNS, quarantine_reason
 from matchcast.streaming.changelog import ChangelogTable
+from matchcast.streaming.source import file_stream, start
 
 TEAM_WEEK_SCHEMA = T.StructType([
     T.StructField("series", T.StringType()), T.StructField("team", T.StringType()),
@@ -32,16 +32,14 @@ GAME_COUNT_SCHEMA = T.StructType([
 
 
 def play_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
+                batch_bytes: int = 2**30) -> DataFrame:
     """Plays arriving as Parquet files in `landing`, oldest files first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(landing))
+    return file_stream(spark, landing, schema, batch_bytes)
 
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    return start(w, df.sparkSession, available_now)
 
 
 # ----------------------------------------------------- weekly efficiency
@@ -116,8 +114,7 @@ def start_play_ingest(plays: DataFrame, table: str, quarantine: str, checkpoint:
                                  (bad, quarantine, "season_part", "quarantine")):
         w = (df.writeStream.format("parquet").outputMode("append").partitionBy(part)
              .option("path", path).option("checkpointLocation", f"{checkpoint}/{name}"))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-        queries.append(w.start())
+        queries.append(start(w, plays.sparkSession, available_now))
     return queries
 
 

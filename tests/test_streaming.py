@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchcast.plans import form
 from matchcast.sources.tables import read_table
-from matchcast.streaming import incremental, lines, plays
+from matchcast.streaming import incremental, lines, plays, source
 from matchcast.workspace import checkpoint_root
 from tests.conftest import folder, rows_equal
 
@@ -71,6 +71,20 @@ def test_latest_line_keeps_the_newest_correction(spark):
     assert (row.home_team_spread, row.over_under_line, row.n_versions) == (-4.0, None, 3)
 
 
+def test_many_small_files_make_one_batch(spark):
+    run = _run(spark, "small-files")
+    rows = [_play(i, "AB"[i % 2], 1, i % 3 % 2, 0.5, 10) for i in range(24)]
+    df = spark.createDataFrame(rows, PLAY_SCHEMA)
+    df.repartition(6, "play_id").write.parquet(f"{run}/landing/b=0")
+    before = {key: spark.conf.get(key, None) for key in (*source.STATE, source.PARTITIONS)}
+    q = plays.start_game_play_counts(plays.play_stream(spark, f"{run}/landing", df.schema), f"{run}/out", f"{run}/ck")
+    q.awaitTermination()
+    assert {key: spark.conf.get(key, None) for key in before} == before
+    assert [p.numInputRows for p in q.recentProgress if p.numInputRows] == [24]
+    assert {r.game_id[8]: (r.n_plays, r.n_rush) for r in plays.read_game_play_counts(spark, f"{run}/out").collect()} == \
+        {"A": (12, 4), "B": (12, 4)}
+
+
 def test_incremental_refresh_equals_full_recompute(spark):
     path = folder("sf0.001")
     p = read_table(spark, path, "plays")
