@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from matchcast.streaming.changelog import ChangelogTable
+from matchcast.streaming.source import file_stream, start
 
 KEY = ["schedule_date", "team_home", "team_away"]
 LATEST_LINE_SCHEMA = T.StructType([
@@ -18,9 +19,9 @@ LATEST_LINE_SCHEMA = T.StructType([
 
 
 def correction_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                      files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(landing))
+                      batch_bytes: int = 2**30) -> DataFrame:
+    """Corrections arriving as Parquet files in `landing`, oldest files first."""
+    return file_stream(spark, landing, schema, batch_bytes)
 
 
 def latest_line_updates(corrections: DataFrame) -> DataFrame:
@@ -40,8 +41,7 @@ def start_latest_lines(corrections: DataFrame, table: str, checkpoint: str,
     log = ChangelogTable(table, KEY, LATEST_LINE_SCHEMA)
     w = (latest_line_updates(corrections).writeStream.outputMode("update")
          .foreachBatch(log.write_batch).option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    return start(w, corrections.sparkSession, available_now)
 
 
 def read_latest_lines(spark: SparkSession, table: str) -> DataFrame:
