@@ -24,6 +24,8 @@ TEAM_WEEK_SCHEMA = T.StructType([
     T.StructField("series", T.StringType()), T.StructField("team", T.StringType()),
     T.StructField("season", T.IntegerType()), T.StructField("week", T.IntegerType()),
     T.StructField("epa", T.DoubleType()), T.StructField("n_plays", T.LongType())])
+#: Files that a batch writes for one season, at most.
+FILES = 8
 GAME_COUNT_SCHEMA = T.StructType([
     T.StructField("game_id", T.StringType()), T.StructField("n_plays", T.LongType()),
     T.StructField("n_rush", T.LongType()), T.StructField("n_pass", T.LongType()),
@@ -112,6 +114,8 @@ def start_play_ingest(plays: DataFrame, table: str, quarantine: str, checkpoint:
     queries = []
     for df, path, part, name in ((clean, table, "season", "clean"),
                                  (bad, quarantine, "season_part", "quarantine")):
+        # else every task of the de-duplication writes a file for each season
+        df = df.repartition(part, F.pmod("play_id", F.lit(FILES)))
         w = (df.writeStream.format("parquet").outputMode("append").partitionBy(part)
              .option("path", path).option("checkpointLocation", f"{checkpoint}/{name}"))
         queries.append(start(w, plays.sparkSession, available_now))

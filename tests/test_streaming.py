@@ -85,6 +85,19 @@ def test_many_small_files_make_one_batch(spark):
         {"A": (12, 4), "B": (12, 4)}
 
 
+def test_ingest_writes_few_files_for_each_season(spark, monkeypatch):
+    monkeypatch.setattr(plays, "FILES", 1)
+    run = _run(spark, "ingest-files")
+    rows = [(*_play(i, "A", 1, 1, 0.5, 10)[:2], 2000 + i % 2, *_play(i, "A", 1, 1, 0.5, 10)[3:]) for i in range(400)]
+    df = spark.createDataFrame(rows, PLAY_SCHEMA).selectExpr("*", "'REG' season_type", "date'2022-09-10' game_date", "'A' home_team", "'Z' away_team")
+    df.write.parquet(f"{run}/landing/b=0")
+    for q in plays.start_play_ingest(plays.play_stream(spark, f"{run}/landing", df.schema), f"{run}/clean", f"{run}/bad", f"{run}/ck"):
+        q.awaitTermination()
+    clean = spark.read.parquet(f"{run}/clean")
+    assert clean.count() == 400
+    assert clean.select(F.input_file_name()).distinct().count() == 2
+
+
 def test_incremental_refresh_equals_full_recompute(spark):
     path = folder("sf0.001")
     p = read_table(spark, path, "plays")
