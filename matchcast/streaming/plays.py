@@ -4,7 +4,9 @@ continuous ingest.
 Plays are read from a landing folder as they arrive. Re-delivered copies are
 dropped with streaming de-duplication on play_id, whose state lives in the
 checkpoint, so a copy arriving many batches later still counts once; no
-watermark is set, so no play is ever dropped for lateness.
+watermark is set, so no play is ever dropped for lateness. Per-game counts keep
+the play_ids of each game in one state row instead, so a batch looks up its
+games and not every play.
 """
 
 from __future__ import annotations
@@ -80,12 +82,13 @@ def read_team_week_epa(spark: SparkSession, table: str) -> DataFrame:
 # -------------------------------------------------------- per-game counts
 
 def game_count_updates(plays: DataFrame) -> DataFrame:
-    p = plays.select("play_id", "game_id", "rush_attempt", "pass_attempt", "loaded_at") \
-             .dropDuplicates(["play_id"])
-    return p.groupBy("game_id").agg(
-        F.count(F.lit(1)).alias("n_plays"),
-        F.count_if(F.col("rush_attempt") == 1).alias("n_rush"),
-        F.count_if(F.col("pass_attempt") == 1).alias("n_pass"),
+    """Counts of each game's distinct plays, and its first and last load time."""
+    def distinct_plays(kind=None):
+        return F.size(F.collect_set("play_id" if kind is None else F.when(F.col(kind) == 1, F.col("play_id")))).cast("long")
+
+    return plays.groupBy("game_id").agg(
+        distinct_plays().alias("n_plays"), distinct_plays("rush_attempt").alias("n_rush"),
+        distinct_plays("pass_attempt").alias("n_pass"),
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
 
 

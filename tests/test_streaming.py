@@ -85,6 +85,20 @@ def test_many_small_files_make_one_batch(spark):
         {"A": (12, 4), "B": (12, 4)}
 
 
+def test_game_counts_keep_one_state_row_for_each_game(spark):
+    run = _run(spark, "game-state")
+    early = [_play(i, "AB"[i % 2], 1, i % 3 % 2, 0.5, 10) for i in range(24)]
+    copies_and_one_more = early[:6] + [_play(24, "A", 1, 1, 0.5, 12)]
+    schema = spark.createDataFrame([], PLAY_SCHEMA).schema
+    for i, (rows, games) in enumerate(((early, 2), (copies_and_one_more, 2))):
+        spark.createDataFrame(rows, PLAY_SCHEMA).write.parquet(f"{run}/landing/b={i}")
+        q = plays.start_game_play_counts(plays.play_stream(spark, f"{run}/landing", schema), f"{run}/out", f"{run}/ck")
+        q.awaitTermination()
+        assert sum(op.numRowsUpdated for p in q.recentProgress for op in p.stateOperators if p.numInputRows) == games
+    got = {r.game_id[8]: (r.n_plays, r.n_rush, r.n_pass, r.last_loaded_at.day) for r in plays.read_game_play_counts(spark, f"{run}/out").collect()}
+    assert got == {"A": (13, 5, 8, 12), "B": (12, 4, 8, 10)}
+
+
 def test_ingest_writes_few_files_for_each_season(spark, monkeypatch):
     monkeypatch.setattr(plays, "FILES", 1)
     run = _run(spark, "ingest-files")
